@@ -3,49 +3,347 @@
 ``data_dir`` holds the raw tables as ``leads.parquet``, ``conversions.parquet``
 and ``feed_files.parquet``.  Each job reads what it needs with the fixed raw
 schemas and returns the lazy result; the caller decides whether to write,
-show or collect it.
+show or collect it.  Jobs that keep state (landing, streaming, publishing)
+keep it below the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadline.operators.graph import email_identity_components as _components
+from leadline.plans import approx as _approx
+from leadline.plans import deliveries as _deliv
+from leadline.plans import history as _hist
+from leadline.plans import profiling as _prof
+from leadline.plans import quality as _q
+from leadline.plans import reports as _rep
+from leadline.plans.layers import Layers, build_layers, checkpointed
+from leadline.plans.marts import monthly_conversion_kpi as _sorted_kpi
+from leadline.plans.refresh import daily_refresh as _daily_refresh
+from leadline.session import new_run_id, shared_path
+from leadline.sources.raw import read_conversions, read_feed_files, read_leads
+from leadline.sources.schemas import CONVERSION_SOURCE_COLUMNS, LEAD_SOURCE_COLUMNS
+
+# Default cutoff for the point-in-time jobs (UTC load time).
+DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
+# Default lateness threshold, in days, of the late-arrival monitor.
+DEFAULT_LATE_DAYS = 30
+
+
+def _layers(spark: SparkSession, data_dir: str, persist=None) -> Layers:
+    leads, conversions = read_leads(spark, data_dir), read_conversions(spark, data_dir)
+    return build_layers(leads, conversions, persist=persist) if persist else build_layers(leads, conversions)
 
-from leadline.plans import attribution as _attr
-from leadline.plans import marts as _marts
-from leadline.plans import resolution as _res
-from leadline.plans import staging as _stg
-from leadline.sources.raw import read_conversions, read_leads
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {"leads": read_leads(spark, data_dir), "conversions": read_conversions(spark, data_dir)}
+
+
+def _state_key(data_dir: str) -> str:
+    """Stable folder name for state kept per input location."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
 # -- core layers ---------------------------------------------------------------
 
 def stage_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stg.stage_leads(read_leads(spark, data_dir))
+    return _layers(spark, data_dir).staged_leads
 
 
 def stage_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stg.stage_conversions(read_conversions(spark, data_dir))
+    return _layers(spark, data_dir).staged_conversions
 
 
 def canonical_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _res.canonical_leads(stage_leads(spark, data_dir))
+    return _layers(spark, data_dir).canonical
 
 
 def dedupe_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _res.dedupe_conversions(stage_conversions(spark, data_dir))
+    return _layers(spark, data_dir).dedup
 
 
 def attribute_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _attr.attribute_conversions(canonical_leads(spark, data_dir), dedupe_conversions(spark, data_dir))
+    return _layers(spark, data_dir).attribution
 
 
 def lead_conversion_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts.lead_conversion_mart(canonical_leads(spark, data_dir), attribute_conversions(spark, data_dir))
+    return _layers(spark, data_dir).lead_mart
 
 
 def monthly_conversion_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts.monthly_conversion_kpi(lead_conversion_mart(spark, data_dir))
+    return _sorted_kpi(_layers(spark, data_dir).lead_mart)
 
 
 def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts.customer_mart(canonical_leads(spark, data_dir), dedupe_conversions(spark, data_dir))
+    return _layers(spark, data_dir).customer
+
+
+def unique_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _q.check_unique_conversion_ids(_layers(spark, data_dir).dedup)
+
+
+# -- profiling of the raw inputs ---------------------------------------------
+
+def profile_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.profile_report(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.profile_shape(_raw_tables(spark, data_dir))
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.profile_nulls(_raw_tables(spark, data_dir))
+
+
+def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.duplicate_row_count(_raw_tables(spark, data_dir), _prof.SOURCE_COLUMNS)
+
+
+def duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.duplicate_key_count(_raw_tables(spark, data_dir), _prof.KEYS)
+
+
+def duplicate_lead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.duplicate_key_rows(read_leads(spark, data_dir), "lead_id", LEAD_SOURCE_COLUMNS)
+
+
+def duplicate_conversion_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.duplicate_key_rows(read_conversions(spark, data_dir), "conversion_id", CONVERSION_SOURCE_COLUMNS)
+
+
+def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.value_frequencies(_raw_tables(spark, data_dir))
+
+
+def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.date_format_census(_raw_tables(spark, data_dir), _prof.DATE_COLUMNS)
+
+
+def email_normalization_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.normalization_impact(_raw_tables(spark, data_dir))
+
+
+def foreign_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.foreign_key_coverage(read_conversions(spark, data_dir), read_leads(spark, data_dir))
+
+
+def orphan_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.orphan_conversions(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def orphan_email_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.orphan_email_coverage(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def unparsed_date_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.unparsed_dates(_raw_tables(spark, data_dir), _prof.DATE_COLUMNS)
+
+
+def orphan_prior_lead_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.orphan_prior_lead_counts(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def unresolved_orphan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.unresolved_orphan_candidates(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def email_agreement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.email_agreement_counts(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def email_mismatch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.email_mismatch_pairs(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.join_fanout(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def fanout_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.fanout_details(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def premium_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.premium_summary(read_conversions(spark, data_dir))
+
+
+def negative_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.negative_premiums(read_conversions(spark, data_dir))
+
+
+def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.date_range(_raw_tables(spark, data_dir), _prof.DATE_COLUMNS)
+
+
+# -- data-quality checks -------------------------------------------------------
+
+def check_accepted_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _q.check_accepted_values(_layers(spark, data_dir).dedup, "status")
+
+
+def check_parsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return _q.check_parsed(layers.staged_leads, layers.staged_conversions)
+
+
+def check_required_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _q.check_not_null({"leads": (read_leads(spark, data_dir), "lead_id"),
+                              "conversions": (read_conversions(spark, data_dir), "conversion_id")})
+
+
+def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir, persist=checkpointed)
+    return _q.check_grains({"canonical_leads": layers.canonical, "dedupe_conversions": layers.dedup,
+                            "attribute_conversions": layers.attribution, "lead_conversion_mart": layers.lead_mart,
+                            "monthly_conversion_kpi": layers.kpi, "customer_mart": layers.customer})
+
+
+def check_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _q.check_allowed_pairs(_layers(spark, data_dir).attribution)
+
+
+def check_mart_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir, persist=checkpointed)
+    return _q.check_range({"lead_conversion_mart": layers.lead_mart, "monthly_conversion_kpi": layers.kpi,
+                           "customer_mart": layers.customer})
+
+
+def flag_negative_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _q.flag_negative_amount(_layers(spark, data_dir).dedup)
+
+
+def check_attribution_laws(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return _q.check_attribution_laws(layers.attribution, layers.canonical)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _q.quality_report(_layers(spark, data_dir, persist=checkpointed))
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = shared_path(spark, "marts", _state_key(data_dir))
+    return _daily_refresh(spark, read_leads(spark, data_dir), read_conversions(spark, data_dir), root, new_run_id())
+
+
+# -- reports -------------------------------------------------------------------
+
+def attribution_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.attribution_mix_by_month(_layers(spark, data_dir).attribution)
+
+
+def conversion_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return _rep.conversion_lag_quantiles(layers.attribution, layers.canonical)
+
+
+def premium_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.premium_by_cohort(_layers(spark, data_dir).lead_mart)
+
+
+def top_sources_by_vertical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.top_sources_by_vertical(_layers(spark, data_dir).lead_mart)
+
+
+def lead_conflict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.lead_conflict_summary(_layers(spark, data_dir).canonical)
+
+
+def frequent_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.frequent_customer_emails(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
+def unmatched_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return _rep.unmatched_reasons(layers.attribution, layers.canonical)
+
+
+def status_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.status_mix_by_month(_layers(spark, data_dir).dedup)
+
+
+def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.kpi_rollup(_layers(spark, data_dir).lead_mart)
+
+
+def trailing_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.trailing_conversion_rate(_layers(spark, data_dir).lead_mart)
+
+
+def kpi_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.kpi_by_region(_layers(spark, data_dir).lead_mart)
+
+
+def conversion_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return _rep.conversion_cohort_matrix(layers.attribution, layers.canonical)
+
+
+def conflicting_conversion_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.conflicting_conversion_duplicates(_layers(spark, data_dir).staged_conversions)
+
+
+# -- deliveries ----------------------------------------------------------------
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _deliv.reconcile_deliveries(read_feed_files(spark, data_dir), _raw_tables(spark, data_dir))
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _deliv.resent_deliveries(read_feed_files(spark, data_dir), _raw_tables(spark, data_dir))
+
+
+def delivery_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _deliv.delivery_volume_by_hour(_deliv.feed_rows(_raw_tables(spark, data_dir)))
+
+
+def late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _deliv.late_arrival_monitor(_deliv.feed_rows(_raw_tables(spark, data_dir)), DEFAULT_LATE_DAYS)
+
+
+# -- point in time ---------------------------------------------------------------
+
+def attribution_as_of_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hist.attribution_as_of_ingest(read_leads(spark, data_dir), read_conversions(spark, data_dir),
+                                          DEFAULT_CUTOFF)
+
+
+def late_lead_reattribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hist.late_lead_reattribution(read_leads(spark, data_dir), read_conversions(spark, data_dir),
+                                         DEFAULT_CUTOFF)
+
+
+def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hist.kpi_restatement(read_leads(spark, data_dir), read_conversions(spark, data_dir), DEFAULT_CUTOFF)
+
+
+# -- approximate profiling and identity ---------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_distinct_by_month(_layers(spark, data_dir).staged_leads)
+
+
+def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    matched = _rep._matched_with_lead(layers.attribution, layers.canonical, _rep.DEFAULT_POLICY).select(
+        F.coalesce(F.col("lead_vertical"), F.lit(_rep.UNKNOWN)).alias("vertical"), "match_method",
+        "days_to_conversion")
+    return _approx.approx_lag_quantiles(matched)
+
+
+def approx_frequent_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_frequent_emails(read_leads(spark, data_dir))
+
+
+def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_column_profile(_raw_tables(spark, data_dir))
+
+
+def email_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _components(read_leads(spark, data_dir))
