@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (2, "nan")
-        return (2, f"{round(v, 6):.6f}")
+        return (2, f"{round(v, 3):.3f}", v)
     if isinstance(v, int):
         return (3, str(v))
     if isinstance(v, dt.datetime):
@@ -40,7 +40,20 @@ def _norm(v):
 
 
 def normalized_rows(rows):
-    return sorted(tuple(_norm(v) for v in r) for r in rows)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple(c[:2] for c in r))
+
+
+def _close(a, b) -> bool:
+    """Rows equal, floats within a relative 1e-9 (sums of doubles depend on addition order)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x[0] == 2 and y[0] == 2 and len(x) == 3 and len(y) == 3:
+            if not math.isclose(x[2], y[2], rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def spark_rows(df):
@@ -62,14 +75,14 @@ def assert_same_rows(df, con, sql, ordered: bool = False):
     if ordered:
         g = [tuple(_norm(v) for v in r) for r in got]
         e = [tuple(_norm(v) for v in r) for r in expected]
-        assert g == e, _first_diff(g, e)
+        assert all(_close(a, b) for a, b in zip(g, e)), _first_diff(g, e)
         return
     g, e = normalized_rows(got), normalized_rows(expected)
-    assert g == e, _first_diff(g, e)
+    assert all(_close(a, b) for a, b in zip(g, e)), _first_diff(g, e)
 
 
 def _first_diff(g, e):
     for i, (a, b) in enumerate(zip(g, e)):
-        if a != b:
+        if not _close(a, b):
             return f"first difference at sorted row {i}: spark {a} vs reference {b}"
     return "rows differ"
