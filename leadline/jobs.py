@@ -28,6 +28,7 @@ from leadline.plans.refresh import daily_refresh as _daily_refresh
 from leadline.session import new_run_id, shared_path
 from leadline.sources.raw import read_conversions, read_feed_files, read_leads
 from leadline.sources.schemas import CONVERSION_SOURCE_COLUMNS, LEAD_SOURCE_COLUMNS
+from leadline.streaming import runners as _streams
 
 # Default cutoff for the point-in-time jobs (UTC load time).
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
@@ -347,3 +348,53 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _components(read_leads(spark, data_dir))
+
+
+# -- streaming and incremental maintenance ------------------------------------------
+
+def _stream_root(spark: SparkSession, kind: str, data_dir: str) -> str:
+    return shared_path(spark, kind, _state_key(data_dir))
+
+
+def land_leads_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "raw", data_dir)
+    return _streams.land_feed(spark, data_dir, "leads", f"{root}/leads", f"{root}/_checkpoints/leads", new_run_id())
+
+
+def land_conversions_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "raw", data_dir)
+    return _streams.land_feed(spark, data_dir, "conversions", f"{root}/conversions",
+                              f"{root}/_checkpoints/conversions", new_run_id())
+
+
+def _incremental(spark: SparkSession, data_dir: str):
+    return _streams.run_incremental(spark, data_dir, _stream_root(spark, "incremental", data_dir))
+
+
+def streaming_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir).attribution()
+
+
+def intraday_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir).kpi()
+
+
+def incremental_canonical_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir).canonical()
+
+
+def incremental_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir).customers()
+
+
+def streaming_conversion_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streams.stream_dedupe_conversions(spark, data_dir, _stream_root(spark, "stream_dedupe", data_dir))
+
+
+def delivery_volume_by_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streams.stream_delivery_volume(spark, data_dir, _stream_root(spark, "delivery_volume", data_dir))
+
+
+def late_arrival_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _streams.stream_late_arrivals(spark, data_dir, _stream_root(spark, "late_arrivals", data_dir),
+                                         DEFAULT_LATE_DAYS)

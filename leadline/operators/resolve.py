@@ -14,21 +14,26 @@ from pyspark.sql import functions as F
 from leadline.functions.labels import any_flag
 
 
-def consensus_merge(df: DataFrame, key: str, attrs: dict[str, str], count_col: str = "source_record_count",
-                    duplicated_col: str = "was_duplicated", any_conflict_col: str = "has_attribute_conflict") -> DataFrame:
-    """One row per ``key``; an attribute survives only when its non-NULL values agree.
-
-    ``attrs`` maps each attribute column to the name of its conflict flag.  For
-    every group the non-NULL values vote: one distinct value is kept, none
-    gives NULL, two or more give NULL and set the flag.  NULL never causes a
-    conflict, and row order or repeated rows never change the result.  All rows
-    with a NULL key form one group.  Computed as ``min``/``max`` per attribute in
-    a single aggregation (no ``Expand``, unlike several distinct counts).
-    """
+def consensus_partial(df: DataFrame, key: str, attrs, count_col: str = "source_record_count") -> DataFrame:
+    """Per key: row count and min/max of each attribute - a summary that combines across batches."""
     aggs = [F.count(F.lit(1)).alias(count_col)]
     for attr in attrs:
         aggs += [F.min(attr).alias(f"__min_{attr}"), F.max(attr).alias(f"__max_{attr}")]
-    grouped = df.groupBy(key).agg(*aggs)
+    return df.groupBy(key).agg(*aggs)
+
+
+def consensus_combine(partials: DataFrame, key: str, attrs, count_col: str = "source_record_count") -> DataFrame:
+    """Merge several summaries of the same keys (e.g. stored state plus a new batch)."""
+    aggs = [F.sum(count_col).cast("long").alias(count_col)]
+    for attr in attrs:
+        aggs += [F.min(f"__min_{attr}").alias(f"__min_{attr}"), F.max(f"__max_{attr}").alias(f"__max_{attr}")]
+    return partials.groupBy(key).agg(*aggs)
+
+
+def consensus_finalize(partial: DataFrame, key: str, attrs: dict[str, str], count_col: str = "source_record_count",
+                       duplicated_col: str = "was_duplicated",
+                       any_conflict_col: str = "has_attribute_conflict") -> DataFrame:
+    """Turn a summary into values and flags: one distinct value survives, two or more give NULL and a flag."""
     cols = [F.col(key)]
     flags = []
     for attr, flag in attrs.items():
@@ -38,12 +43,28 @@ def consensus_merge(df: DataFrame, key: str, attrs: dict[str, str], count_col: s
     cols.append(F.col(count_col))
     cols.append((F.col(count_col) > 1).alias(duplicated_col))
     cols += flags
-    out = grouped.select(*cols)
+    out = partial.select(*cols)
     if any_conflict_col:
         out = out.withColumn(any_conflict_col, any_flag(*[F.col(f) for f in attrs.values()]))
     return out
 
 
+def consensus_merge(df: DataFrame, key: str, attrs: dict[str, str], count_col: str = "source_record_count",
+                    duplicated_col: str = "was_duplicated", any_conflict_col: str = "has_attribute_conflict") -> DataFrame:
+    """One row per ``key``; an attribute survives only when its non-NULL values agree.
+
+    ``attrs`` maps each attribute column to the name of its conflict flag.  For
+    every group the non-NULL values vote: one distinct value is kept, none
+    gives NULL, two or more give NULL and set the flag.  NULL never causes a
+    conflict, and row order or repeated rows never change the result.  All rows
+    with a NULL key form one group.  Computed as ``min``/``max`` per attribute in
+    a single aggregation (no ``Expand``, unlike several distinct counts), which
+    also makes the summary combinable across batches.
+    """
+    partial = consensus_partial(df, key, attrs, count_col)
+    return consensus_finalize(partial, key, attrs, count_col, duplicated_col, any_conflict_col)
+
+
 def ordering_struct(order: list[str]) -> Column:
     """Struct whose natural order is ``order`` ascending with NULLs last."""
     fields = []
@@ -52,6 +73,25 @@ def ordering_struct(order: list[str]) -> Column:
     return F.struct(*fields)
 
 
+def dedupe_partial(df: DataFrame, key: str, order: list[str], count_col: str = "source_record_count") -> DataFrame:
+    """Per key: the best row so far (``__best``) and the row count - combinable across batches."""
+    payload = [c for c in df.columns if c != key]
+    rest = [c for c in payload if c not in order]
+    best = F.min(F.struct(ordering_struct(order + rest).alias("o"), F.struct(*payload).alias("row")))
+    return df.groupBy(key).agg(best.alias("__best"), F.count(F.lit(1)).alias(count_col))
+
+
+def dedupe_combine(partials: DataFrame, key: str, count_col: str = "source_record_count") -> DataFrame:
+    return partials.groupBy(key).agg(F.min("__best").alias("__best"), F.sum(count_col).cast("long").alias(count_col))
+
+
+def dedupe_finalize(partial: DataFrame, key: str, columns: list[str], count_col: str = "source_record_count",
+                    duplicated_col: str = "was_duplicated") -> DataFrame:
+    return partial.select(
+        *[F.col(key) if c == key else F.col(f"__best.row.{c}").alias(c) for c in columns], count_col,
+        (F.col(count_col) > 1).alias(duplicated_col))
+
+
 def dedupe_by_key(df: DataFrame, key: str, order: list[str], count_col: str = "source_record_count",
                   duplicated_col: str = "was_duplicated") -> DataFrame:
     """Keep the first row of each ``key`` by ``order`` (ascending, NULLs last), with the group size.
@@ -62,14 +102,8 @@ def dedupe_by_key(df: DataFrame, key: str, order: list[str], count_col: str = "s
     every ordering column and differ elsewhere are broken by the remaining
     columns, so the survivor never depends on row order or partitioning.
     """
-    payload = [c for c in df.columns if c != key]
-    rest = [c for c in payload if c not in order]
-    best = F.min(F.struct(ordering_struct(order + rest).alias("o"), F.struct(*payload).alias("row")))
-    grouped = df.groupBy(key).agg(best.alias("__best"), F.count(F.lit(1)).alias(count_col))
-    return grouped.select(
-        key, *[F.col(f"__best.row.{c}").alias(c) for c in payload], count_col,
-        (F.col(count_col) > 1).alias(duplicated_col),
-    ).select(*df.columns, count_col, duplicated_col)
+    partial = dedupe_partial(df, key, order, count_col)
+    return dedupe_finalize(partial, key, df.columns, count_col, duplicated_col)
 
 
 def group_size(df: DataFrame, key: str | list[str], name: str = "group_size") -> DataFrame:
