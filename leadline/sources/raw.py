@@ -22,7 +22,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return spread(reader.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits than there are cores.
+
+    A raw table delivered as a few large files with one row group each is
+    read by as many tasks as it has row groups, and the whole row-wise
+    cleaning would then run on those few cores.  Large inputs already have
+    far more splits than cores and are left untouched (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_leads(spark: SparkSession, data_dir: str) -> DataFrame:
