@@ -41,6 +41,15 @@ def _layers(spark: SparkSession, data_dir: str, persist=None) -> Layers:
     return build_layers(leads, conversions, persist=persist) if persist else build_layers(leads, conversions)
 
 
+def _resolved(spark: SparkSession, data_dir: str) -> Layers:
+    """Layers with canonical leads, deduplicated contracts and attribution each computed once.
+
+    They feed several joins of one job; checkpointing them to the shared
+    folder avoids recomputing the scans and shuffles behind each use.
+    """
+    return _layers(spark, data_dir, persist=checkpointed)
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"leads": read_leads(spark, data_dir), "conversions": read_conversions(spark, data_dir)}
 
@@ -69,19 +78,19 @@ def dedupe_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).attribution
+    return _resolved(spark, data_dir).attribution
 
 
 def lead_conversion_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).lead_mart
+    return _resolved(spark, data_dir).lead_mart
 
 
 def monthly_conversion_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sorted_kpi(_layers(spark, data_dir).lead_mart)
+    return _sorted_kpi(_resolved(spark, data_dir).lead_mart)
 
 
 def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).customer
+    return _resolved(spark, data_dir).customer
 
 
 def unique_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +215,7 @@ def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _q.check_allowed_pairs(_layers(spark, data_dir).attribution)
+    return _q.check_allowed_pairs(_resolved(spark, data_dir).attribution)
 
 
 def check_mart_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +229,7 @@ def flag_negative_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_attribution_laws(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _resolved(spark, data_dir)
     return _q.check_attribution_laws(layers.attribution, layers.canonical)
 
 
@@ -236,20 +245,20 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports -------------------------------------------------------------------
 
 def attribution_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.attribution_mix_by_month(_layers(spark, data_dir).attribution)
+    return _rep.attribution_mix_by_month(_resolved(spark, data_dir).attribution)
 
 
 def conversion_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _resolved(spark, data_dir)
     return _rep.conversion_lag_quantiles(layers.attribution, layers.canonical)
 
 
 def premium_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.premium_by_cohort(_layers(spark, data_dir).lead_mart)
+    return _rep.premium_by_cohort(_resolved(spark, data_dir).lead_mart)
 
 
 def top_sources_by_vertical(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.top_sources_by_vertical(_layers(spark, data_dir).lead_mart)
+    return _rep.top_sources_by_vertical(_resolved(spark, data_dir).lead_mart)
 
 
 def lead_conflict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +270,7 @@ def frequent_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _resolved(spark, data_dir)
     return _rep.unmatched_reasons(layers.attribution, layers.canonical)
 
 
@@ -270,19 +279,19 @@ def status_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.kpi_rollup(_layers(spark, data_dir).lead_mart)
+    return _rep.kpi_rollup(_resolved(spark, data_dir).lead_mart)
 
 
 def trailing_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.trailing_conversion_rate(_layers(spark, data_dir).lead_mart)
+    return _rep.trailing_conversion_rate(_resolved(spark, data_dir).lead_mart)
 
 
 def kpi_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rep.kpi_by_region(_layers(spark, data_dir).lead_mart)
+    return _rep.kpi_by_region(_resolved(spark, data_dir).lead_mart)
 
 
 def conversion_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _resolved(spark, data_dir)
     return _rep.conversion_cohort_matrix(layers.attribution, layers.canonical)
 
 
@@ -331,7 +340,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _resolved(spark, data_dir)
     matched = _rep._matched_with_lead(layers.attribution, layers.canonical, _rep.DEFAULT_POLICY).select(
         F.coalesce(F.col("lead_vertical"), F.lit(_rep.UNKNOWN)).alias("vertical"), "match_method",
         "days_to_conversion")
