@@ -19,6 +19,7 @@ from leadline.plans.attribution import attribute_conversions
 from leadline.plans.marts import customer_mart, lead_conversion_mart, monthly_conversion_kpi
 from leadline.plans.resolution import canonical_leads, dedupe_conversions
 from leadline.plans.staging import stage_conversions, stage_leads
+from leadline.session import ensure_checkpoint_dir
 
 
 @dataclass
@@ -60,4 +61,5 @@ def build_layers(leads: DataFrame, conversions: DataFrame,
 
 def checkpointed(df: DataFrame, name: str) -> DataFrame:
     """Persist by Spark's reliable checkpoint (files under the shared checkpoint folder)."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

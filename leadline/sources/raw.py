@@ -18,7 +18,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet table, with a fixed schema when one is given."""
+    """Read a Parquet table, with a fixed schema when one is given.
+
+    Load dates and hours are defined on UTC, so the session time zone is
+    pinned to UTC for the jobs that read raw tables.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

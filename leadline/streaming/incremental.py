@@ -37,6 +37,7 @@ from leadline.plans.attribution import attribute_conversions
 from leadline.plans.marts import customer_mart, lead_conversion_mart
 from leadline.plans.resolution import CONVERSION_SURVIVOR_ORDER, LEAD_ATTRIBUTES
 from leadline.plans.staging import stage_conversions, stage_leads
+from leadline.session import ensure_checkpoint_dir
 from leadline.streaming.changelog import ChangeLogTable, CommitLog, new_attempt
 
 KPI_KEYS = ["lead_month", "vertical", "source"]
@@ -60,6 +61,7 @@ def _cut(df: DataFrame) -> DataFrame:
     several joins) and lets a lost executor re-read files instead of
     recomputing the batch.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
