@@ -119,7 +119,7 @@ def group_size(df: DataFrame, key: str | list[str], name: str = "group_size") ->
     return df.join(renamed, on, "inner").drop(*[f"__k_{k}" for k in keys])
 
 
-def top1_per_group(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+def best_row_per_group(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """Best row per group under ``order`` (a list of sort expressions).
 
     Uses ``row_number`` so Spark plans a ``WindowGroupLimit`` that keeps only

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from leadline.operators.joins import asof_join, count_prior_matches
-from leadline.operators.resolve import group_size, top1_per_group
+from leadline.operators.resolve import group_size, best_row_per_group
 from leadline.sources.raw import csv_scan
 from leadline.sources.schemas import LEADS_SOURCE_SCHEMA
 from leadline.sources.sinks import write_csv
@@ -16,6 +16,7 @@ D = dt.date
 
 
 def test_csv_round_trip_keeps_padding_and_commas(spark):
+    # Invented rows: padded email, embedded comma, empty and missing fields.
     rows = [(1, "  Ann@example.com ", "auto", "a, b", "2023-01-10", None),
             (2, None, "", "search", "05.02.2023", "North")]
     df = spark.createDataFrame(rows, LEADS_SOURCE_SCHEMA)
@@ -35,10 +36,10 @@ def test_group_size_counts_null_keys_together(spark):
     assert got == [("a", 2), ("b", 2), ("c", 2), ("d", 2), ("e", 1)]
 
 
-def test_top1_per_group(spark):
+def test_best_row_per_group(spark):
     df = spark.createDataFrame([(1, D(2023, 1, 1), 5), (1, D(2023, 1, 1), 7), (1, D(2022, 1, 1), 9),
                                 (2, D(2020, 1, 1), 1)], "k long, d date, i long")
-    got = sorted((r["k"], r["i"]) for r in top1_per_group(df, "k", [F.desc("d"), F.desc("i")]).collect())
+    got = sorted((r["k"], r["i"]) for r in best_row_per_group(df, "k", [F.desc("d"), F.desc("i")]).collect())
     assert got == [(1, 7), (2, 1)]
 
 
