@@ -9,7 +9,7 @@ once and lineage is cut before the marts and checks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -22,16 +22,50 @@ from leadline.plans.staging import stage_conversions, stage_leads
 from leadline.session import ensure_checkpoint_dir
 
 
-@dataclass
 class Layers:
-    staged_leads: DataFrame
-    staged_conversions: DataFrame
-    canonical: DataFrame
-    dedup: DataFrame
-    attribution: DataFrame
-    lead_mart: DataFrame
-    kpi: DataFrame
-    customer: DataFrame
+    """The layers of one build, each constructed on first access.
+
+    Building a DataFrame makes Spark analyse its plan on the driver, so a job
+    that needs only the staged leads never pays for the attribution or mart
+    plans.  A layer passed through ``persist`` is persisted once, when first
+    used.
+    """
+
+    def __init__(self, leads: DataFrame, conversions: DataFrame,
+                 persist: Callable[[DataFrame, str], DataFrame], policy: StatusPolicy):
+        self._leads, self._conversions, self._persist, self._policy = leads, conversions, persist, policy
+
+    @cached_property
+    def staged_leads(self) -> DataFrame:
+        return stage_leads(self._leads)
+
+    @cached_property
+    def staged_conversions(self) -> DataFrame:
+        return stage_conversions(self._conversions)
+
+    @cached_property
+    def canonical(self) -> DataFrame:
+        return self._persist(canonical_leads(self.staged_leads), "canonical_leads")
+
+    @cached_property
+    def dedup(self) -> DataFrame:
+        return self._persist(dedupe_conversions(self.staged_conversions), "dedupe_conversions")
+
+    @cached_property
+    def attribution(self) -> DataFrame:
+        return self._persist(attribute_conversions(self.canonical, self.dedup), "attribute_conversions")
+
+    @cached_property
+    def lead_mart(self) -> DataFrame:
+        return lead_conversion_mart(self.canonical, self.attribution, self._policy)
+
+    @cached_property
+    def kpi(self) -> DataFrame:
+        return monthly_conversion_kpi(self.lead_mart, sort=False)
+
+    @cached_property
+    def customer(self) -> DataFrame:
+        return customer_mart(self.canonical, self.dedup, self._policy)
 
 
 def _keep(df: DataFrame, name: str) -> DataFrame:
@@ -41,22 +75,7 @@ def _keep(df: DataFrame, name: str) -> DataFrame:
 def build_layers(leads: DataFrame, conversions: DataFrame,
                  persist: Callable[[DataFrame, str], DataFrame] = _keep,
                  policy: StatusPolicy = DEFAULT_POLICY) -> Layers:
-    staged_leads = stage_leads(leads)
-    staged_conversions = stage_conversions(conversions)
-    canonical = persist(canonical_leads(staged_leads), "canonical_leads")
-    dedup = persist(dedupe_conversions(staged_conversions), "dedupe_conversions")
-    attribution = persist(attribute_conversions(canonical, dedup), "attribute_conversions")
-    lead_mart = lead_conversion_mart(canonical, attribution, policy)
-    return Layers(
-        staged_leads=staged_leads,
-        staged_conversions=staged_conversions,
-        canonical=canonical,
-        dedup=dedup,
-        attribution=attribution,
-        lead_mart=lead_mart,
-        kpi=monthly_conversion_kpi(lead_mart, sort=False),
-        customer=customer_mart(canonical, dedup, policy),
-    )
+    return Layers(leads, conversions, persist, policy)
 
 
 def checkpointed(df: DataFrame, name: str) -> DataFrame:

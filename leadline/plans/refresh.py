@@ -31,8 +31,14 @@ from leadline.sources.sinks import persist_table
 MART_TABLES = ("lead_conversion_mart", "monthly_conversion_kpi", "customer_mart")
 
 
-def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame, root: str, run_id: str) -> DataFrame:
-    """Run one full build under ``root``; returns (table_name, row_count, published) per mart."""
+def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame, root: str, run_id: str,
+                  blocking_files: DataFrame | None = None) -> DataFrame:
+    """Run one full build under ``root``; returns (table_name, row_count, published) per mart.
+
+    ``blocking_files`` optionally holds delivery problems that must hold the
+    run back (for example ``blocking_deliveries(reconcile_deliveries(...))``:
+    files missing or short); when it has any row, nothing is published.
+    """
 
     def persist(df: DataFrame, name: str) -> DataFrame:
         return persist_table(df, run_path(root, run_id, f"_work/{name}"))
@@ -60,6 +66,8 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame,
     critical_failures = (layer_report.unionByName(mart_report)
                          .where((F.col("severity") == CRITICAL) & ~F.col("passed")).limit(1).count())
     ok = critical_failures == 0
+    if ok and blocking_files is not None:
+        ok = blocking_files.limit(1).count() == 0
     if ok:
         publish(spark, root, run_id, list(MART_TABLES))
 

@@ -8,7 +8,11 @@ committed attempt of a batch wins) and keep, per key, the change of the latest
 batch; a change flagged ``__deleted`` removes its key.  A batch replayed after
 a restart finds its marker and is skipped, so no change is ever applied
 twice, and a batch that stopped half way leaves no marker and is invisible.
-Nothing is rewritten or removed.
+Every few batches a table is compacted: its current rows are written as a
+snapshot (visible once its own marker exists), and reads start from the
+newest snapshot plus the committed changes after it, so the work of a read
+stays proportional to the table rather than to its whole history.  Nothing
+is rewritten or removed.
 """
 
 from __future__ import annotations
@@ -74,21 +78,56 @@ class ChangeLogTable:
         rows.select(*[f.name for f in self.schema.fields]).withColumn(DELETED, F.lit(True)) \
             .write.mode("errorifexists").parquet(f"{self.path}/data/batch={batch_id}/attempt={attempt}__deleted")
 
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        """(batch, attempt) of the newest committed snapshot, if any (a one-row metadata read)."""
+        markers = f"{self.path}/_snapshots"
+        if not path_exists(self.spark, markers):
+            return None
+        rows = (self.spark.read.parquet(markers)
+                .select(F.col("batch").cast("long"), F.col("attempt").cast("string"))
+                .groupBy("batch").agg(F.min("attempt").alias("attempt"))
+                .orderBy(F.col("batch").desc()).limit(1).collect())
+        return (rows[0]["batch"], rows[0]["attempt"]) if rows else None
+
+    def compact(self, attempt: str) -> None:
+        """Store the current table as a snapshot so later reads skip the changes it covers.
+
+        The snapshot is written to a fresh folder and becomes visible only with
+        its marker, so a stopped compaction is simply ignored.
+        """
+        last = self.log.committed().agg(F.max("batch")).first()[0]
+        snap = self._latest_snapshot()
+        if last is None or (snap is not None and snap[0] >= last):
+            return
+        self.current().write.mode("errorifexists").parquet(f"{self.path}/snapshot/batch={last}/attempt={attempt}")
+        marker = self.spark.createDataFrame([(last,)], "batch_id long")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_snapshots/batch={last}/attempt={attempt}")
+
     def current(self) -> DataFrame:
-        """The table as of the last committed batch."""
-        if not path_exists(self.spark, f"{self.path}/data"):
-            return self.spark.createDataFrame([], self.schema)
-        data = self.spark.read.parquet(f"{self.path}/data")
-        data = data.withColumn("attempt", F.regexp_replace(F.col("attempt").cast("string"), "__deleted$", "")) \
-                   .withColumn("batch", F.col("batch").cast("long"))
-        committed = self.log.committed()
-        visible = data.join(committed, ["batch", "attempt"], "left_semi")
+        """The table as of the last committed batch: latest snapshot plus the committed changes after it."""
         payload = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = visible.groupBy(*self.keys).agg(
+        cols = [f.name for f in self.schema.fields]
+        parts = []
+        snap = self._latest_snapshot()
+        if snap is not None:
+            base = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot/batch={snap[0]}/attempt={snap[1]}")
+            parts.append(base.select(*cols, F.lit(snap[0]).cast("long").alias("batch"), F.lit(False).alias(DELETED)))
+        if path_exists(self.spark, f"{self.path}/data"):
+            data = self.spark.read.parquet(f"{self.path}/data")
+            data = data.withColumn("attempt", F.regexp_replace(F.col("attempt").cast("string"), "__deleted$", "")) \
+                       .withColumn("batch", F.col("batch").cast("long"))
+            if snap is not None:
+                data = data.where(F.col("batch") > F.lit(snap[0]))
+            visible = data.join(self.log.committed(), ["batch", "attempt"], "left_semi")
+            parts.append(visible.select(*cols, "batch", DELETED))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        latest = rows.groupBy(*self.keys).agg(
             F.max(F.struct(F.col("batch"), F.col(DELETED), *[F.col(c) for c in payload])).alias("__s"))
         live = latest.where(~F.col(f"__s.{DELETED}"))
         return live.select(*[F.col(k) for k in self.keys], *[F.col(f"__s.{c}").alias(c) for c in payload]) \
-                   .select(*[f.name for f in self.schema.fields])
+                   .select(*cols)
 
     def current_for(self, keys: DataFrame) -> DataFrame:
         """Current rows of the given keys (NULL keys match NULL keys)."""

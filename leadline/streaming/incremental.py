@@ -75,8 +75,9 @@ def _replace(current: DataFrame, changed: DataFrame, key: str) -> DataFrame:
 class IncrementalModel:
     """Keyed state tables under ``root`` and the logic that advances them one micro-batch at a time."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
         self.spark, self.root = spark, root.rstrip("/")
+        self.compact_every = compact_every
         self.log = CommitLog(spark, self.root)
         self._tables = {}
 
@@ -231,6 +232,9 @@ class IncrementalModel:
         t["customer"].write(new_customers, batch_id, attempt)
         t["customer"].delete(gone_customers.select("customer_id", "__side"), batch_id, attempt)
         self.log.commit(batch_id, attempt)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            for table in t.values():
+                table.compact(attempt)
 
     def _customer_keys(self, emails: DataFrame) -> DataFrame:
         """Every (customer_id, side) key the given emails can occupy."""

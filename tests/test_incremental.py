@@ -37,7 +37,8 @@ def maintained(spark, data_root):
         if hi is not None:
             cond = cond & (F.col("ingested_at") <= F.lit(hi))
         return df.where(cond)
-    model = IncrementalModel(spark, tempfile.mkdtemp(prefix="leadline-incremental-"))
+    # Compact after every second batch so reads combine a snapshot with later changes.
+    model = IncrementalModel(spark, tempfile.mkdtemp(prefix="leadline-incremental-"), compact_every=2)
     model.init_tables(leads, convs)
     for batch_id, i in enumerate([0, 1, 2]):
         model.apply(slice_(leads, i), slice_(convs, i), batch_id)
