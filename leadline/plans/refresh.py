@@ -68,6 +68,8 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame,
     ok = critical_failures == 0
     if ok and blocking_files is not None:
         ok = blocking_files.limit(1).count() == 0
+    decision = spark.createDataFrame([(run_id, ok)], "run_id string, published boolean")
+    decision.coalesce(1).write.mode("errorifexists").parquet(run_path(root, run_id, "_decision"))
     if ok:
         publish(spark, root, run_id, list(MART_TABLES))
 

@@ -112,3 +112,33 @@ def test_daily_refresh_publishes_only_clean_runs(spark, sample_dir):
         layers_module.dedupe_conversions = original
     assert not any(r["published"] for r in second)
     assert current_run(spark, root) == "run1"
+
+
+def test_approx_quantiles_and_distinct_within_tolerance(spark, sample_dir):
+    import math
+
+    from leadline import jobs
+    approx = {(r["vertical"], r["match_method"]): r for r in jobs.approx_lag_quantiles(spark, sample_dir).collect()}
+    layers_rows = jobs.conversion_lag_quantiles(spark, sample_dir).collect()
+    assert {(r["vertical"], r["match_method"]) for r in layers_rows} == set(approx)
+    from leadline.plans import reports
+    from leadline.plans.layers import build_layers
+    layers = build_layers(read_leads(spark, sample_dir), read_conversions(spark, sample_dir))
+    matched = reports._matched_with_lead(layers.attribution, layers.canonical, reports.DEFAULT_POLICY)
+    groups = {}
+    for r in matched.select(F.coalesce("lead_vertical", F.lit("unknown")).alias("v"), "match_method",
+                            "days_to_conversion").collect():
+        groups.setdefault((r["v"], r["match_method"]), []).append(r["days_to_conversion"])
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert approx[key]["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = approx[key][col]
+            lo = values.index(v) + 1
+            hi = n - values[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (key, col)
+    exact = {r["m"]: r["c"] for r in layers.staged_leads.groupBy(F.trunc("created_date", "month").alias("m"))
+             .agg(F.count_distinct("email_normalized").alias("c")).collect()}
+    for r in jobs.approx_distinct_customers_by_month(spark, sample_dir).collect():
+        assert math.isclose(r["approx_customers"], exact[r["lead_month"]], rel_tol=0.05, abs_tol=0)
