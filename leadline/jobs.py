@@ -42,12 +42,16 @@ def _layers(spark: SparkSession, data_dir: str, persist=None) -> Layers:
 
 
 def _resolved(spark: SparkSession, data_dir: str) -> Layers:
-    """Layers with canonical leads, deduplicated contracts and attribution each computed once.
+    """Layers with canonical leads computed once.
 
-    They feed several joins of one job; checkpointing them to the shared
-    folder avoids recomputing the scans and shuffles behind each use.
+    Canonical leads feed the direct match, the as-of candidates and the lead
+    mart of one job; checkpointing them to the shared folder avoids
+    recomputing the lead scan and shuffle behind each use.  Layers read once
+    per job stay in the plan.
     """
-    return _layers(spark, data_dir, persist=checkpointed)
+    def persist(df: DataFrame, name: str) -> DataFrame:
+        return checkpointed(df, name) if name == "canonical_leads" else df
+    return _layers(spark, data_dir, persist=persist)
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -90,7 +94,7 @@ def monthly_conversion_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _resolved(spark, data_dir).customer
+    return _layers(spark, data_dir).customer
 
 
 def unique_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,8 +365,13 @@ def email_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streaming and incremental maintenance ------------------------------------------
 
+# Layout version of the state kept by the streaming and incremental jobs; a
+# new layout starts from fresh state instead of misreading the old one.
+STATE_LAYOUT = "v2"
+
+
 def _stream_root(spark: SparkSession, kind: str, data_dir: str) -> str:
-    return shared_path(spark, kind, _state_key(data_dir))
+    return shared_path(spark, kind, STATE_LAYOUT, _state_key(data_dir))
 
 
 def land_leads_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,21 +74,29 @@ def ordering_struct(order: list[str]) -> Column:
 
 
 def dedupe_partial(df: DataFrame, key: str, order: list[str], count_col: str = "source_record_count") -> DataFrame:
-    """Per key: the best row so far (``__best``) and the row count - combinable across batches."""
+    """Per key: the best row so far (``__best``) and the row count - combinable across batches.
+
+    ``__best`` is the minimum of one struct holding, for every non-key
+    column in survivor order, a NULL flag and the value; it is both the sort
+    key and the row, so each column crosses the shuffle once.
+    """
     payload = [c for c in df.columns if c != key]
     rest = [c for c in payload if c not in order]
-    best = F.min(F.struct(ordering_struct(order + rest).alias("o"), F.struct(*payload).alias("row")))
-    return df.groupBy(key).agg(best.alias("__best"), F.count(F.lit(1)).alias(count_col))
+    return df.groupBy(key).agg(F.min(ordering_struct(order + rest)).alias("__best"),
+                               F.count(F.lit(1)).alias(count_col))
 
 
 def dedupe_combine(partials: DataFrame, key: str, count_col: str = "source_record_count") -> DataFrame:
     return partials.groupBy(key).agg(F.min("__best").alias("__best"), F.sum(count_col).cast("long").alias(count_col))
 
 
-def dedupe_finalize(partial: DataFrame, key: str, columns: list[str], count_col: str = "source_record_count",
-                    duplicated_col: str = "was_duplicated") -> DataFrame:
+def dedupe_finalize(partial: DataFrame, key: str, columns: list[str], order: list[str],
+                    count_col: str = "source_record_count", duplicated_col: str = "was_duplicated") -> DataFrame:
+    payload = [c for c in columns if c != key]
+    sequence = order + [c for c in payload if c not in order]
+    position = {c: i for i, c in enumerate(sequence)}
     return partial.select(
-        *[F.col(key) if c == key else F.col(f"__best.row.{c}").alias(c) for c in columns], count_col,
+        *[F.col(key) if c == key else F.col(f"__best.v{position[c]}").alias(c) for c in columns], count_col,
         (F.col(count_col) > 1).alias(duplicated_col))
 
 
@@ -103,7 +111,7 @@ def dedupe_by_key(df: DataFrame, key: str, order: list[str], count_col: str = "s
     columns, so the survivor never depends on row order or partitioning.
     """
     partial = dedupe_partial(df, key, order, count_col)
-    return dedupe_finalize(partial, key, df.columns, count_col, duplicated_col)
+    return dedupe_finalize(partial, key, df.columns, order, count_col, duplicated_col)
 
 
 def group_size(df: DataFrame, key: str | list[str], name: str = "group_size") -> DataFrame:

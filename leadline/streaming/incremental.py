@@ -92,7 +92,7 @@ class IncrementalModel:
         canon_state = consensus_partial(staged_l.select("lead_id", *LEAD_ATTRIBUTES), "lead_id", LEAD_ATTRIBUTES)
         dedup_state = dedupe_partial(staged_c, "conversion_id", CONVERSION_SURVIVOR_ORDER)
         canonical = consensus_finalize(canon_state, "lead_id", LEAD_ATTRIBUTES)
-        dedup = dedupe_finalize(dedup_state, "conversion_id", staged_c.columns)
+        dedup = dedupe_finalize(dedup_state, "conversion_id", staged_c.columns, CONVERSION_SURVIVOR_ORDER)
         attribution = attribute_conversions(canonical, dedup)
         lead_mart = lead_conversion_mart(canonical, attribution)
         customer = self._customer_keyed(customer_mart(canonical, dedup))
@@ -131,7 +131,8 @@ class IncrementalModel:
         return consensus_finalize(self._tables["canonical_state"].current(), "lead_id", LEAD_ATTRIBUTES)
 
     def dedup(self, staged_columns: list[str]) -> DataFrame:
-        return dedupe_finalize(self._tables["dedup_state"].current(), "conversion_id", staged_columns)
+        return dedupe_finalize(self._tables["dedup_state"].current(), "conversion_id", staged_columns,
+                               CONVERSION_SURVIVOR_ORDER)
 
     def attribution(self) -> DataFrame:
         return self._tables["attribution"].current()
@@ -168,8 +169,8 @@ class IncrementalModel:
         conv_partial = _cut(conv_partial)
         old_dedup_state = _cut(t["dedup_state"].current_for(conv_partial.select("conversion_id")))
         new_dedup_state = _cut(dedupe_combine(old_dedup_state.unionByName(conv_partial), "conversion_id"))
-        old_dedup = dedupe_finalize(old_dedup_state, "conversion_id", conv_cols)
-        new_dedup = dedupe_finalize(new_dedup_state, "conversion_id", conv_cols)
+        old_dedup = dedupe_finalize(old_dedup_state, "conversion_id", conv_cols, CONVERSION_SURVIVOR_ORDER)
+        new_dedup = dedupe_finalize(new_dedup_state, "conversion_id", conv_cols, CONVERSION_SURVIVOR_ORDER)
 
         canonical_now = _replace(self.canonical(), new_canonical, "lead_id")
         dedup_now = _replace(self.dedup(conv_cols), new_dedup, "conversion_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadline.operators.resolve import dedupe_finalize, ordering_struct
+from leadline.operators.resolve import dedupe_finalize, dedupe_partial
 from leadline.plans.deliveries import FEED_DATE_COLUMNS
 from leadline.plans.resolution import CONVERSION_SURVIVOR_ORDER
 from leadline.plans.staging import stage_conversions
@@ -92,12 +92,7 @@ def stream_dedupe_conversions(spark: SparkSession, source_dir: str, root: str) -
     mode), and those rows are upserted into the keyed change-log table.
     """
     staged = stage_conversions(feed_stream(spark, source_dir, "conversions"))
-    payload = [c for c in staged.columns if c != "conversion_id"]
-    rest = [c for c in payload if c not in CONVERSION_SURVIVOR_ORDER]
-    best = F.min(F.struct(ordering_struct(CONVERSION_SURVIVOR_ORDER + rest).alias("o"),
-                          F.struct(*payload).alias("row")))
-    agg = staged.groupBy("conversion_id").agg(best.alias("__best"),
-                                              F.count(F.lit(1)).alias("source_record_count"))
+    agg = dedupe_partial(staged, "conversion_id", CONVERSION_SURVIVOR_ORDER)
     log = CommitLog(spark, root)
     table = ChangeLogTable(spark, root, "dedup_state", ["conversion_id"],
                            _static_schema(spark, agg), log)
@@ -110,7 +105,7 @@ def stream_dedupe_conversions(spark: SparkSession, source_dir: str, root: str) -
         log.commit(batch_id, attempt)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_stream")
-    return dedupe_finalize(table.current(), "conversion_id", staged.columns)
+    return dedupe_finalize(table.current(), "conversion_id", staged.columns, CONVERSION_SURVIVOR_ORDER)
 
 
 def _static_schema(spark: SparkSession, streaming_df: DataFrame) -> T.StructType:
