@@ -2,9 +2,12 @@
 
 ``data_dir`` holds the raw tables as ``leads.parquet``, ``conversions.parquet``
 and ``feed_files.parquet``.  Each job reads what it needs with the fixed raw
-schemas and returns the lazy result; the caller decides whether to write,
-show or collect it.  Jobs that keep state (landing, streaming, publishing)
-keep it below the session's shared checkpoint folder.
+schemas.  The staging, resolution, attribution and mart jobs and the quality
+report store their result as a new, atomically published version and return
+the stored rows; the other jobs return their lazy result and the caller
+decides whether to write, show or collect it.  Stored tables, streaming
+progress and published runs live below the session's shared checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -23,9 +26,9 @@ from leadline.plans import profiling as _prof
 from leadline.plans import quality as _q
 from leadline.plans import reports as _rep
 from leadline.plans.layers import Layers, build_layers, checkpointed
-from leadline.plans.marts import monthly_conversion_kpi as _sorted_kpi
 from leadline.plans.refresh import daily_refresh as _daily_refresh
 from leadline.session import new_run_id, shared_path
+from leadline.sources.publish import store_and_publish
 from leadline.sources.raw import read_conversions, read_feed_files, read_leads
 from leadline.sources.schemas import CONVERSION_SOURCE_COLUMNS, LEAD_SOURCE_COLUMNS
 from leadline.streaming import runners as _streams
@@ -34,6 +37,9 @@ from leadline.streaming import runners as _streams
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 # Default lateness threshold, in days, of the late-arrival monitor.
 DEFAULT_LATE_DAYS = 30
+# Layout version of stored tables and streaming state; a new layout starts
+# from fresh state instead of misreading the old one.
+STATE_LAYOUT = "v2"
 
 
 def _layers(spark: SparkSession, data_dir: str, persist=None) -> Layers:
@@ -63,38 +69,46 @@ def _state_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _store(spark: SparkSession, data_dir: str, table: str, df: DataFrame) -> DataFrame:
+    """Store a job's result as the current version of ``table`` and return the stored rows."""
+    root = shared_path(spark, "tables", STATE_LAYOUT, _state_key(data_dir))
+    return store_and_publish(df, root, table, new_run_id())
+
+
 # -- core layers ---------------------------------------------------------------
 
 def stage_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).staged_leads
+    return _store(spark, data_dir, "stage_leads", _layers(spark, data_dir).staged_leads)
 
 
 def stage_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).staged_conversions
+    return _store(spark, data_dir, "stage_conversions", _layers(spark, data_dir).staged_conversions)
 
 
 def canonical_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).canonical
+    return _store(spark, data_dir, "canonical_leads", _layers(spark, data_dir).canonical)
 
 
 def dedupe_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).dedup
+    return _store(spark, data_dir, "dedupe_conversions", _layers(spark, data_dir).dedup)
 
 
 def attribute_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _resolved(spark, data_dir).attribution
+    return _store(spark, data_dir, "attribute_conversions", _resolved(spark, data_dir).attribution)
 
 
 def lead_conversion_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _resolved(spark, data_dir).lead_mart
+    return _store(spark, data_dir, "lead_conversion_mart", _resolved(spark, data_dir).lead_mart)
 
 
 def monthly_conversion_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sorted_kpi(_resolved(spark, data_dir).lead_mart)
+    stored = _store(spark, data_dir, "monthly_conversion_kpi", _resolved(spark, data_dir).kpi)
+    return stored.orderBy(F.col("lead_month").asc_nulls_last(), F.col("vertical").asc_nulls_last(),
+                          F.col("source").asc_nulls_last())
 
 
 def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).customer
+    return _store(spark, data_dir, "customer_mart", _layers(spark, data_dir).customer)
 
 
 def unique_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +252,11 @@ def check_attribution_laws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _q.quality_report(_layers(spark, data_dir, persist=checkpointed))
+    run_id = new_run_id()
+    report = _q.quality_report(_layers(spark, data_dir, persist=checkpointed)).withColumn("run_id", F.lit(run_id))
+    root = shared_path(spark, "tables", STATE_LAYOUT, _state_key(data_dir))
+    stored = store_and_publish(report, root, "quality_report", run_id)
+    return stored.drop("run_id")
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,11 +383,6 @@ def email_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streaming and incremental maintenance ------------------------------------------
 
-# Layout version of the state kept by the streaming and incremental jobs; a
-# new layout starts from fresh state instead of misreading the old one.
-STATE_LAYOUT = "v2"
-
-
 def _stream_root(spark: SparkSession, kind: str, data_dir: str) -> str:
     return shared_path(spark, kind, STATE_LAYOUT, _state_key(data_dir))
 

@@ -39,6 +39,19 @@ def publish(spark: SparkSession, root: str, run_id: str, tables: list[str]) -> N
     marker.coalesce(1).write.mode("errorifexists").parquet(marker_path(root, run_id))
 
 
+def store_and_publish(df: DataFrame, root: str, table: str, run_id: str) -> DataFrame:
+    """Write ``df`` as a new version of ``table`` and make it current; returns the stored table.
+
+    Replacing a stored table "as a whole" this way never exposes a partial
+    write and never deletes the previous version.
+    """
+    spark = df.sparkSession
+    path = run_path(root, run_id, table)
+    df.write.mode("errorifexists").parquet(path)
+    publish(spark, root, run_id, [table])
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def published_runs(spark: SparkSession, root: str) -> DataFrame:
     """All publication markers (run_id, published_at, tables); empty when nothing was published."""
     try:
@@ -47,9 +60,12 @@ def published_runs(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], MARKER_SCHEMA)
 
 
-def current_run(spark: SparkSession, root: str) -> str | None:
-    """The run readers should see: the latest published one."""
-    latest = (published_runs(spark, root)
+def current_run(spark: SparkSession, root: str, table: str | None = None) -> str | None:
+    """The run readers should see: the latest published one (that holds ``table``, when given)."""
+    runs = published_runs(spark, root)
+    if table is not None:
+        runs = runs.where(F.array_contains("tables", table))
+    latest = (runs
               .orderBy(F.col("published_at").desc(), F.col("run_id").desc())
               .select("run_id").limit(1).collect())
     return latest[0]["run_id"] if latest else None
@@ -57,7 +73,7 @@ def current_run(spark: SparkSession, root: str) -> str | None:
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """The current published version of ``table``, or None before the first publish."""
-    run_id = current_run(spark, root)
+    run_id = current_run(spark, root, table)
     if run_id is None:
         return None
     return spark.read.parquet(run_path(root, run_id, table))

@@ -3,6 +3,8 @@
 import pytest
 
 from leadline import jobs
+from leadline.plans.layers import build_layers
+from leadline.sources.raw import read_conversions, read_leads
 
 
 def _plan(df) -> str:
@@ -14,8 +16,18 @@ def sample(data_root):
     return f"{data_root}/sf0.001"
 
 
-@pytest.mark.parametrize("name", ["canonical_leads", "dedupe_conversions", "customer_mart",
-                                  "orphan_prior_lead_counts", "email_agreement_counts", "join_fanout",
+def _layers(spark, sample):
+    return build_layers(read_leads(spark, sample), read_conversions(spark, sample))
+
+
+@pytest.mark.parametrize("name", ["canonical", "dedup", "attribution", "lead_mart", "kpi", "customer"])
+def test_layers_have_no_cartesian_or_python(spark, sample, name):
+    plan = _plan(getattr(_layers(spark, sample), name))
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert forbidden not in plan, f"{name} plans {forbidden}"
+
+
+@pytest.mark.parametrize("name", ["orphan_prior_lead_counts", "email_agreement_counts", "join_fanout",
                                   "kpi_rollup", "conversion_cohort_matrix"])
 def test_no_cartesian_or_python(spark, sample, name):
     plan = _plan(getattr(jobs, name)(spark, sample))
@@ -24,18 +36,15 @@ def test_no_cartesian_or_python(spark, sample, name):
 
 
 def test_lead_merge_has_no_expand(spark, sample):
-    assert "Expand" not in _plan(jobs.canonical_leads(spark, sample))
+    assert "Expand" not in _plan(_layers(spark, sample).canonical)
 
 
 def test_attribution_window_is_per_email_and_day_reduced(spark, sample):
-    from leadline.plans.layers import build_layers
-    from leadline.sources.raw import read_conversions, read_leads
-    layers = build_layers(read_leads(spark, sample), read_conversions(spark, sample))
-    plan = _plan(layers.attribution)
+    plan = _plan(_layers(spark, sample).attribution)
     assert "Window" in plan and "CartesianProduct" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, sample):
-    plan = _plan(jobs.canonical_leads(spark, sample))
+    plan = _plan(_layers(spark, sample).canonical)
     assert "ReadSchema: struct<lead_id:bigint,email:string,vertical:string,source:string,created_at:string,region:string>" in plan
     assert "ingested_at" not in plan.split("ReadSchema")[1].split(">")[0]
