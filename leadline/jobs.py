@@ -296,6 +296,10 @@ def unmatched_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rep.unmatched_reasons(layers.attribution, layers.canonical)
 
 
+def unattributed_premium_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.unattributed_premium_by_month(_resolved(spark, data_dir).attribution)
+
+
 def status_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rep.status_mix_by_month(_layers(spark, data_dir).dedup)
 

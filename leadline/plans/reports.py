@@ -226,3 +226,17 @@ def conflicting_conversion_duplicates(staged_conversions: DataFrame) -> DataFram
         F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("versions"),
         *[differs(c).alias(flag) for c, flag in fields.items()])
     return out.where(F.col("versions") > 1).select("conversion_id", "rows", "versions", *fields.values())
+
+
+def unattributed_premium_by_month(attribution: DataFrame, policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per signing month: unmatched contracts, the active ones among them and their premium.
+
+    Sizes the attribution gap - revenue that no lead channel gets credit for.
+    """
+    unmatched = attribution.where(F.col("match_method") == "unmatched")
+    active = policy.is_active("status")
+    return unmatched.groupBy(month_bucket("signed_date").alias("signed_month")).agg(
+        F.count(F.lit(1)).alias("unmatched_contracts"),
+        F.count_if(active).alias("unmatched_active_contracts"),
+        F.sum(F.when(active, F.col("premium"))).alias("unmatched_active_premium"),
+    )

@@ -183,7 +183,14 @@ ATTRIBUTION_AS_OF_INGEST = with_ctes(
     STG_CONVERSIONS_CTE.replace("FROM conversions)", "FROM conversions_then)"),
     CANONICAL_CTE, DEDUP_CTE, ATTRIBUTION_CTE, select="SELECT * FROM attribution")
 
+UNATTRIBUTED_PREMIUM_BY_MONTH = with_ctes(*ALL_CORE, select=f"""
+SELECT {MONTH.format(c='signed_date')} AS signed_month, count(*) AS unmatched_contracts,
+       count(*) FILTER (WHERE status = 'active') AS unmatched_active_contracts,
+       sum(premium) FILTER (WHERE status = 'active') AS unmatched_active_premium
+FROM attribution WHERE match_method = 'unmatched' GROUP BY ALL""")
+
 QUERIES = {
+    "unattributed_premium_by_month": UNATTRIBUTED_PREMIUM_BY_MONTH,
     "attribution_mix_by_month": ATTRIBUTION_MIX_BY_MONTH,
     "conversion_lag_quantiles": CONVERSION_LAG_QUANTILES,
     "premium_by_cohort": PREMIUM_BY_COHORT,
