@@ -300,6 +300,10 @@ def unattributed_premium_by_month(spark: SparkSession, data_dir: str) -> DataFra
     return _rep.unattributed_premium_by_month(_resolved(spark, data_dir).attribution)
 
 
+def attribution_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rep.attribution_window_sensitivity(_resolved(spark, data_dir).attribution)
+
+
 def status_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rep.status_mix_by_month(_layers(spark, data_dir).dedup)
 

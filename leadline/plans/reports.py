@@ -240,3 +240,28 @@ def unattributed_premium_by_month(attribution: DataFrame, policy: StatusPolicy =
         F.count_if(active).alias("unmatched_active_contracts"),
         F.sum(F.when(active, F.col("premium"))).alias("unmatched_active_premium"),
     )
+
+
+# Upper bounds, in days, of the look-back buckets used to judge an attribution window.
+LOOKBACK_BOUNDS = (7, 30, 90, 180, 365)
+
+
+def attribution_window_sensitivity(attribution: DataFrame, bounds=LOOKBACK_BOUNDS) -> DataFrame:
+    """How many email fallback matches each look-back limit would keep.
+
+    One row per bound (plus ``NULL`` for no limit): ``fallback_matches`` with
+    ``days_to_conversion`` up to the bound, and their ``share`` of all
+    fallback matches.  Shows what a proposed attribution window would cost.
+    """
+    fallback = attribution.where(F.col("match_method") == "email_temporal")
+    lag = F.col("days_to_conversion")
+    counts = fallback.agg(F.count(F.lit(1)).alias("__all"),
+                          *[F.count_if(lag <= b).alias(f"d{b}") for b in bounds])
+    long = counts.unpivot("__all", [f"d{b}" for b in bounds], "__bound", "fallback_matches")
+    limited = long.select(F.regexp_extract("__bound", r"[0-9]+", 0).cast("int").alias("max_days"),
+                          F.col("fallback_matches").cast("long").alias("fallback_matches"), "__all")
+    unlimited = counts.select(F.lit(None).cast("int").alias("max_days"),
+                              F.col("__all").cast("long").alias("fallback_matches"), "__all")
+    both = limited.unionByName(unlimited)
+    return both.select("max_days", "fallback_matches",
+                       F.when(F.col("__all") > 0, F.col("fallback_matches") / F.col("__all")).alias("share"))

@@ -189,7 +189,18 @@ SELECT {MONTH.format(c='signed_date')} AS signed_month, count(*) AS unmatched_co
        sum(premium) FILTER (WHERE status = 'active') AS unmatched_active_premium
 FROM attribution WHERE match_method = 'unmatched' GROUP BY ALL""")
 
+ATTRIBUTION_WINDOW_SENSITIVITY = with_ctes(*ALL_CORE, select="""
+SELECT b.max_days, count(a.conversion_id) FILTER (WHERE a.days_to_conversion <= b.max_days OR b.max_days IS NULL)
+         AS fallback_matches,
+       CASE WHEN count(a.conversion_id) > 0 THEN
+         count(a.conversion_id) FILTER (WHERE a.days_to_conversion <= b.max_days OR b.max_days IS NULL)
+         / count(a.conversion_id) END AS share
+FROM (VALUES (7), (30), (90), (180), (365), (NULL)) b(max_days)
+LEFT JOIN (SELECT * FROM attribution WHERE match_method = 'email_temporal') a ON true
+GROUP BY b.max_days""")
+
 QUERIES = {
+    "attribution_window_sensitivity": ATTRIBUTION_WINDOW_SENSITIVITY,
     "unattributed_premium_by_month": UNATTRIBUTED_PREMIUM_BY_MONTH,
     "attribution_mix_by_month": ATTRIBUTION_MIX_BY_MONTH,
     "conversion_lag_quantiles": CONVERSION_LAG_QUANTILES,
