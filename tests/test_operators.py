@@ -1,7 +1,9 @@
 """Operators checked against brute-force versions on small invented rows, including NULL keys and ties."""
 
+import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadline.operators.joins import asof_join, count_prior_matches
@@ -10,8 +12,6 @@ from leadline.sources.raw import csv_scan
 from leadline.sources.schemas import LEADS_SOURCE_SCHEMA
 from leadline.sources.sinks import write_csv
 
-import datetime as dt
-
 D = dt.date
 
 
@@ -69,3 +69,17 @@ def test_asof_join_and_prior_counts_match_brute_force(spark):
     expected = {lid: sum(1 for _, rk, rt in right if key is not None and rk == key and rt is not None and t is not None
                          and rt <= t) for lid, key, t in left}
     assert counts == expected
+
+
+def test_layer_view_and_table_sink(spark):
+    from leadline.sources.sinks import layer_view, persist_table, table_sink
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k long, v string")
+    view = layer_view(df, "leadline_test_view")
+    assert spark.sql("SELECT count(*) AS n FROM leadline_test_view").first()["n"] == 2 == view.count()
+    root = tempfile.mkdtemp(prefix="leadline-sink-")
+    table_sink(df, f"{root}/t", partition_by=["k"])
+    assert sorted((r["k"], r["v"]) for r in spark.read.parquet(f"{root}/t").collect()) == [(1, "a"), (2, None)]
+    with pytest.raises(Exception):
+        table_sink(df, f"{root}/t")  # a stored version is never overwritten
+    back = persist_table(df, f"{root}/p")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, None)]
