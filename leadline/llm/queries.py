@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.llm import bpe, decontaminate, licenses, lines, shards, simhash
+from leadline.llm import bpe, decontaminate, licenses, lines, neighbours, passages, quality, shards, simhash, toxicity
 from leadline.session import ensure_checkpoint_dir
 
 
@@ -69,3 +69,25 @@ def sharded_documents(spark: SparkSession, data_dir: str, shards_: int = 8) -> D
     return shards.assign_shards(docs, "doc_id", shards_).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
         shards.jump_shard(F.col("doc_id"), shards_ + 1).alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, from its text and its source."""
+    return quality.judge(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by category."""
+    docs = read(spark, data_dir, "documents")
+    return toxicity.score(docs, toxicity.fit_chain(docs, read(spark, data_dir, "labels")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return neighbours.nearest(read(spark, data_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of every document and a digest of the words that no earlier document holds in the same passage."""
+    kept = passages.drop_repeated_passages(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))

@@ -58,16 +58,8 @@ def _fingerprints(block: W.Words, size: int) -> np.ndarray:
     """Fingerprints of a block's documents."""
     if not len(block):
         return np.zeros(block.docs, np.uint64)
-    # Each word with one space before it, except at the start of a document.
-    lengths = block.ends - block.starts
-    first = np.zeros(len(block), bool)
-    first[block.bounds[:-1][np.diff(block.bounds) > 0]] = True
-    ends = np.cumsum(lengths + ~first)
-    starts = ends - lengths
-    source = np.repeat(block.starts - starts, lengths + ~first) + np.arange(ends[-1])
-    joined = block.data[np.maximum(source, 0)]
-    joined[(starts - 1)[~first]] = 0x20
-    text = joined.tobytes()
+    data, starts, ends = block.joined()
+    text = data.tobytes()
 
     counts = np.diff(block.bounds)
     shingles = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)

@@ -100,6 +100,23 @@ class Words:
         at = at[at + size <= end_of_doc[:len(at)]]
         return at, sequence_hashes(self.hashes, at, at + size)
 
+    def joined(self, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each document's words with one space between them: (bytes, start of each word, end of each word).
+
+        Words that are not kept have no length, and the next document starts where the last word ended.
+        """
+        keep = np.ones(len(self), bool) if keep is None else keep
+        kept = np.cumsum(keep)
+        before = np.concatenate([[0], kept])[self.bounds[:-1]]
+        spaced = keep & (kept - 1 > np.repeat(before, np.diff(self.bounds)))
+        lengths = (self.ends - self.starts) * keep + spaced
+        ends = np.cumsum(lengths)
+        starts = ends - lengths + spaced
+        source = np.repeat(self.starts - starts, lengths) + np.arange(ends[-1] if len(ends) else 0)
+        data = self.data[np.maximum(source, 0)] if len(source) else self.data[:0].copy()
+        data[(starts - 1)[spaced]] = 0x20
+        return data, starts, ends
+
 
 def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each word sequence hashes[start:end]; equal sequences hash alike in every batch."""
