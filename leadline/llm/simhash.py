@@ -15,8 +15,9 @@ scale; the index is therefore keyed by groups of positions, chosen so that any
 meet in a list have their agreeing bytes counted, pairs below the guaranteed
 minimum are dropped, and the bit distance decides about the rest.
 
-A list returns only links that join two groups of its members, so it yields
-fewer links than it has members, and no pairs leave the task.
+A pair counts in the first list that it shares.  A list returns only links that
+join two groups of its members, so it yields fewer links than it has members,
+and no pairs leave the task.
 """
 
 from __future__ import annotations
@@ -131,16 +132,18 @@ def links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
         yield found(keys, prints)
 
     def found(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-        a, b = _links_in_lists(keys, prints, max_bits)
+        a, b = _links_in_lists(keys, prints, max_bits, groups)
         return pa.record_batch([pa.array(prints[a].view(np.int64)), pa.array(prints[b].view(np.int64))], ["src", "dst"])
 
-    keys = [key(i, positions) for i, positions in enumerate(position_groups(max_bits))]
+    groups = position_groups(max_bits)
+    keys = [key(i, positions) for i, positions in enumerate(groups)]
     entries = distinct.select(F.explode(F.array(*keys)).alias("key"), "fingerprint")
     return (entries.repartition("key").sortWithinPartitions("key")
                    .mapInArrow(run, "src bigint, dst bigint").distinct())
 
 
-def _links_in_lists(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _links_in_lists(keys: np.ndarray, prints: np.ndarray, max_bits: int,
+                    groups: list[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
     """Each member of a component within a list, beside the component's first member.
 
     Keys are sorted; each run of equal keys is a list.
@@ -151,9 +154,11 @@ def _links_in_lists(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> tupl
     while len(at := at[at + step < len(keys)]) and len(at := at[keys[at] == keys[at + step]]):
         new = at[label[at] != label[at + step]]
         differ = prints[new] ^ prints[new + step]
-        shared = (differ.view(np.uint8).reshape(-1, 8) == 0).sum(1)
-        new, differ = new[shared >= least], differ[shared >= least]
-        new = new[np.bitwise_count(differ) <= max_bits]
+        agree = differ.view(np.uint8).reshape(-1, 8) == 0
+        near = (agree.sum(1) >= least) & (np.bitwise_count(differ) <= max_bits)
+        new, agree = new[near], agree[near]
+        first = np.stack([agree[:, group].all(1) for group in groups], 1).argmax(1)
+        new = new[first == keys[new] >> (8 * len(groups[0]))]
         if len(new):
             label = _merge(label, new, new + step)
         step += 1
