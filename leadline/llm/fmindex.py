@@ -46,14 +46,14 @@ class FMIndex:
         self.size = size
         n = len(texts)
         half = 1
-        rank, ranks = texts.astype(np.int64), {}
+        rank, ranks = texts.astype(np.int32), {}
         while half < size:
             ranks[half] = rank
-            key = rank * (n + 1) + _ahead(rank, half)
-            self.order = np.argsort(key, kind="stable")
-            ordered = key[self.order]
-            rank = np.empty(n, np.int64)
-            rank[self.order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))[:n]
+            key = rank * np.int64(n + 1) + _ahead(rank, half)
+            self.order = np.argsort(key).astype(np.int32)
+            key = key[self.order]
+            rank = np.empty(n, np.int32)
+            rank[self.order] = np.cumsum(np.concatenate([[1], key[1:] != key[:-1]]), dtype=np.int32)[:n]
             half *= 2
         base = max((h for h in ranks if h <= size - 1), default=1)
         self.starts = {}  # for matches of full length and of one word less: first suffix of each suffix's group
@@ -64,7 +64,7 @@ class FMIndex:
             self.starts[length] = np.concatenate([[0], np.flatnonzero(changed.any(0)) + 1])
         most = int(texts.max(initial=0))
         # In a wavelet matrix, equal numbers end up side by side; this is where each one's range starts there.
-        self._transform = WaveletMatrix(texts[self.order - 1], most)
+        self._transform = WaveletMatrix(texts[self.order - 1].astype(np.int32), most)
         numbers = np.arange(most + 1)
         self._offset = np.cumsum(np.bincount(texts, minlength=most + 1)) - np.bincount(texts, minlength=most + 1)
         self._offset = self._offset - self._transform.rank(numbers, np.zeros(most + 1, np.int64))
@@ -109,6 +109,6 @@ class FMIndex:
 
 
 def _ahead(values: np.ndarray, steps: int) -> np.ndarray:
-    out = np.zeros(len(values), np.int64)
+    out = np.zeros_like(values)
     out[:len(values) - steps or None] = values[steps:] if steps else values
     return out

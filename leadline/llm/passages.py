@@ -34,7 +34,7 @@ from leadline.llm.fmindex import FMIndex
 
 ANCHOR_WORDS = 6
 # Text for one shard; the number of shards grows with the corpus.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 # Entries travel packed, one row per shard and batch.
 _ANCHORS = {"ids": np.int64, "anchors": np.uint64, "sure": bool}
@@ -193,7 +193,7 @@ def _repeated(window: int):
             number = np.unique(words, return_inverse=True)[1]
             ends = np.cumsum(lengths + 1) - 1
             starts = ends - lengths
-            texts = np.zeros(ends[-1] + 1, np.int64)
+            texts = np.zeros(ends[-1] + 1, np.int32)
             texts[np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())] = number + 1
             owner = np.repeat(np.arange(len(ids)), lengths + 1)
             index = FMIndex(texts, window)
