@@ -37,8 +37,8 @@ def _lines(text: Column) -> Column:
 
 def _hashes(text: Column, min_chars: int) -> Column:
     """128-bit hashes of a text's line keys, NULL for keys that are too short to count."""
-    return F.transform(_lines(text), lambda line: F.when(F.char_length(line_key(line)) >= min_chars,
-                                                         F.md5(line_key(line).cast("binary"))))
+    return F.transform(F.transform(_lines(text), line_key),
+                       lambda key: F.when(F.char_length(key) >= min_chars, F.md5(key.cast("binary"))))
 
 
 @dataclass
