@@ -40,10 +40,16 @@ LOOK_AHEAD = 2
 # A piece starts at every space before a visible character.
 WORD_BORDER = re.compile(r" (?=\S)")
 CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 20
+CACHED_PAIRS = 1 << 19
+BATCH_ROWS = 500
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
+    """Ranks of tokens, from lines of a token in base 64 and its rank."""
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
+
+
 class Vocabulary:
     """Tokens by rank, with the merges that the ranks imply."""
 
@@ -60,8 +66,7 @@ class Vocabulary:
 
     @classmethod
     def parse(cls, lines: bytes) -> Vocabulary:
-        """Read lines of a token in base 64 and its rank."""
-        return cls({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())})
+        return cls(parse_ranks(lines))
 
     @cached_property
     def tokens(self) -> dict[int, bytes]:
@@ -212,7 +217,15 @@ class Encoder:
         def tokens(text: str) -> bytes:
             return array("i", [token for piece in split(text) for token in encode(piece.encode())]).tobytes()
 
-        self._first, self._later = tokens, _Cache(lambda word: tokens(" " + word)).__getitem__
+        def later(word: str) -> bytes:
+            if word.isalpha():  # one piece, which needs no splitting
+                return array("i", encode(b" " + word.encode())).tobytes()
+            if word[-1] in ".,;:!?" and word[:-1].isalpha():
+                return known[word[:-1]] + tokens(word[-1])
+            return tokens(" " + word)
+
+        known = _Cache(later)
+        self._first, self._later = tokens, known.__getitem__
 
     def encode(self, text: str) -> bytes:
         """The text's tokens as 32-bit integers."""
@@ -226,6 +239,13 @@ def _encoder(ranks: bytes) -> Encoder:
     return Encoder(Vocabulary.parse(ranks))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that a task holds the tokens of few documents at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def read_ranks(path: str | None = None) -> bytes:
     """The rank file at ``path``; without one, the 50k vocabulary in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
@@ -242,7 +262,7 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", tokens_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in _parts(batches):
             *others, texts = batch.columns
             ids = [encoder.encode(text.as_py() or "") for text in texts]
             ends = pa.array([0, *accumulate(len(x) // 4 for x in ids)], pa.int32())
@@ -259,8 +279,8 @@ def decode(docs: DataFrame, ranks: bytes, tokens_col: str = "tokens", bytes_col:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = Vocabulary.parse(shared.value).tokens.__getitem__
-        for batch in batches:
+        bytes_of = {rank: token for token, rank in parse_ranks(shared.value).items()}.__getitem__
+        for batch in _parts(batches):
             texts = [b"".join(map(bytes_of, ids.values.to_numpy().tolist())) if ids.is_valid else b""
                      for ids in batch.column(tokens_col)]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, bytes_col])
