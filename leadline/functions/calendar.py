@@ -22,3 +22,13 @@ def months_between_buckets(start: Column | str, end: Column | str) -> Column:
     """Calendar months from the month of ``start`` to the month of ``end`` (0 for the same month)."""
     s, e = _col(start), _col(end)
     return ((F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))).cast("int")
+
+
+def utc_date(col: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(col)) / 86400).cast("int"))
+
+
+def utc_hour(col: Column | str) -> Column:
+    """A timestamp cut to its full UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(col)) / 3600) * 3600)

@@ -29,12 +29,13 @@ from leadline.plans.layers import Layers, build_layers, checkpointed
 from leadline.plans.refresh import daily_refresh as _daily_refresh
 from leadline.session import new_run_id, shared_path
 from leadline.sources.publish import store_and_publish
-from leadline.sources.raw import read_conversions, read_feed_files, read_leads
-from leadline.sources.schemas import CONVERSION_SOURCE_COLUMNS, LEAD_SOURCE_COLUMNS
+from leadline.sources.raw import csv_scan, read_conversions, read_feed_files, read_leads, read_table, table_path
+from leadline.sources.schemas import (CONVERSION_SOURCE_COLUMNS, CONVERSIONS_SOURCE_SCHEMA, LEAD_SOURCE_COLUMNS,
+                                      LEADS_SOURCE_SCHEMA)
 from leadline.streaming import runners as _streams
 
 # Default cutoff for the point-in-time jobs (UTC load time).
-DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
+DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 # Default lateness threshold, in days, of the late-arrival monitor.
 DEFAULT_LATE_DAYS = 30
 # Layout version of stored tables and streaming state; a new layout starts
@@ -60,6 +61,11 @@ def _resolved(spark: SparkSession, data_dir: str) -> Layers:
     return _layers(spark, data_dir, persist=persist)
 
 
+def _delivered_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw tables with the columns they were delivered with, for profiling."""
+    return {name: read_table(spark, table_path(data_dir, name)) for name in ("leads", "conversions")}
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"leads": read_leads(spark, data_dir), "conversions": read_conversions(spark, data_dir)}
 
@@ -111,6 +117,15 @@ def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir, "customer_mart", _layers(spark, data_dir).customer)
 
 
+def marts_from_csv(spark: SparkSession, leads_path: str, conversions_path: str) -> DataFrame:
+    """Build and store the three marts from CSV exports of both source systems; returns the lead mart."""
+    layers = build_layers(csv_scan(spark, leads_path, LEADS_SOURCE_SCHEMA),
+                          csv_scan(spark, conversions_path, CONVERSIONS_SOURCE_SCHEMA), persist=checkpointed)
+    _store(spark, leads_path, "monthly_conversion_kpi", layers.kpi)
+    _store(spark, leads_path, "customer_mart", layers.customer)
+    return _store(spark, leads_path, "lead_conversion_mart", layers.lead_mart)
+
+
 def unique_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _q.check_unique_conversion_ids(_layers(spark, data_dir).dedup)
 
@@ -122,11 +137,11 @@ def profile_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prof.profile_shape(_raw_tables(spark, data_dir))
+    return _prof.profile_shape(_delivered_tables(spark, data_dir))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prof.profile_nulls(_raw_tables(spark, data_dir))
+    return _prof.profile_nulls(_delivered_tables(spark, data_dir))
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +397,7 @@ def approx_frequent_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _approx.approx_column_profile(_raw_tables(spark, data_dir))
+    return _approx.approx_column_profile(_delivered_tables(spark, data_dir))
 
 
 def email_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:

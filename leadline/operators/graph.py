@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from leadline.functions.text import normalize_text
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    pass
-
-
 def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """Undirected edges (src, dst) linking each member of a group to the group's smallest member.
 
@@ -37,8 +33,7 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         checkpoint: bool = True) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Label every node with the smallest node of its component: (node, component).
 
     The edges are materialised once, so rounds never recompute them.  Only
@@ -55,7 +50,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     if checkpoint:
         linked = linked.checkpoint(eager=True)
     labels = linked.select(F.col("node"), F.col("node").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         incoming = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
         own = labels.select("node", "label", F.col("label").alias("old"))
@@ -70,7 +65,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component").unionByName(isolated)
-    raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")
 
 
 def email_identity_components(leads: DataFrame) -> DataFrame:

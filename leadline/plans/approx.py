@@ -25,8 +25,6 @@ from leadline.functions.text import normalize_text
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
-# Largest candidate list joined by broadcast; beyond it a shuffle join is used.
-BROADCAST_CANDIDATE_LIMIT = 100_000
 
 
 def approx_distinct_by_month(staged_leads: DataFrame) -> DataFrame:
@@ -85,10 +83,8 @@ def frequent_values(df: DataFrame, col: str, share: float) -> DataFrame:
     values = df.select(F.col(col).alias("value"))
     candidates = values.mapInPandas(_local_frequent(share), T.StructType([T.StructField("value", T.StringType())])) \
                        .distinct()
-    candidate_count = candidates.count()
-    side = F.broadcast(candidates) if candidate_count <= BROADCAST_CANDIDATE_LIMIT else candidates
     total = df.agg(F.count(F.lit(1))).scalar()
-    counted = values.join(side, "value", "left_semi").groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    counted = values.join(candidates, "value", "left_semi").groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
     return counted.where(F.col("rows") >= F.lit(share) * total)
 
 

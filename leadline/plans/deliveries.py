@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.functions.calendar import utc_date, utc_hour
 from leadline.functions.parsing import parse_mixed_date
 from leadline.sources.schemas import SOURCE_COLUMNS
 
@@ -89,7 +90,7 @@ def feed_rows(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def delivery_volume_by_hour(rows: DataFrame) -> DataFrame:
     """Rows and distinct files landed per feed and UTC hour."""
-    per_file = rows.groupBy("feed", F.date_trunc("hour", "ingested_at").alias("hour_start"), "source_file") \
+    per_file = rows.groupBy("feed", utc_hour("ingested_at").alias("hour_start"), "source_file") \
                    .agg(F.count(F.lit(1)).alias("n"))
     return per_file.groupBy("feed", "hour_start").agg(F.sum("n").cast("long").alias("rows"),
                                                       F.count(F.lit(1)).alias("files"))
@@ -97,7 +98,7 @@ def delivery_volume_by_hour(rows: DataFrame) -> DataFrame:
 
 def late_arrival_monitor(rows: DataFrame, days: int = 30) -> DataFrame:
     """Per feed and load day: rows, rows more than ``days`` late, unparsed business dates and the largest delay."""
-    load_date = F.to_date("ingested_at")
+    load_date = utc_date("ingested_at")
     delay = F.datediff(load_date, F.col("business_date")).cast("long")
     return rows.groupBy("feed", load_date.alias("load_date")).agg(
         F.count(F.lit(1)).alias("rows"),

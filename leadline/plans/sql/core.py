@@ -1,4 +1,9 @@
-"""Reference SQL for staging, resolution, attribution and the marts."""
+"""Reference SQL for staging, deduplication, attribution and the monthly KPI.
+
+Attribution reads the merged leads as the table ``canonical`` and the KPI the
+lead mart as ``lead_mart``; reports may also read the customer mart as
+``customer``.  Those three datasets are tested on hand-worked rows.
+"""
 
 # Building blocks, each a named common table expression.
 
@@ -52,25 +57,6 @@ STG_CONVERSIONS_CTE = f"""stg_conversions AS (
   FROM conversions)"""
 
 
-def _consensus(col: str) -> str:
-    return f"CASE WHEN count(DISTINCT {col}) = 1 THEN min({col}) END AS {col}"
-
-
-CANONICAL_CTE = f"""canonical AS (
-  SELECT lead_id,
-         {_consensus('email_normalized')}, {_consensus('vertical')}, {_consensus('source')},
-         {_consensus('created_date')}, {_consensus('region')},
-         count(*) AS source_record_count,
-         count(*) > 1 AS was_duplicated,
-         count(DISTINCT email_normalized) > 1 AS has_email_conflict,
-         count(DISTINCT vertical) > 1 AS has_vertical_conflict,
-         count(DISTINCT source) > 1 AS has_source_conflict,
-         count(DISTINCT created_date) > 1 AS has_created_date_conflict,
-         count(DISTINCT region) > 1 AS has_region_conflict,
-         (count(DISTINCT email_normalized) > 1 OR count(DISTINCT vertical) > 1 OR count(DISTINCT source) > 1
-          OR count(DISTINCT created_date) > 1 OR count(DISTINCT region) > 1) AS has_attribute_conflict
-  FROM stg_leads GROUP BY lead_id)"""
-
 DEDUP_CTE = """ranked_conversions AS (
   SELECT *, row_number() OVER (PARTITION BY conversion_id ORDER BY lead_id NULLS LAST, email_raw NULLS LAST,
              premium_raw NULLS LAST, signed_date_raw NULLS LAST, status_raw NULLS LAST) AS rn,
@@ -106,26 +92,6 @@ attribution AS (
               ELSE CAST(signed_date - coalesce(direct_created, fallback_created) AS BIGINT) END AS days_to_conversion
   FROM attribution_raw)"""
 
-LEAD_MART_CTE = """lead_rollup AS (
-  SELECT matched_lead_id,
-         count(*) FILTER (WHERE status IN ('active', 'cancelled')) AS conversion_count,
-         count(*) FILTER (WHERE status = 'active') AS active_contract_count,
-         count(*) FILTER (WHERE status = 'pending') AS pending_contract_count,
-         sum(premium) FILTER (WHERE status = 'active') AS total_active_premium,
-         min(signed_date) FILTER (WHERE status IN ('active', 'cancelled')) AS first_conversion_date
-  FROM attribution WHERE matched_lead_id IS NOT NULL GROUP BY matched_lead_id),
-lead_mart AS (
-  SELECT l.lead_id, l.email_normalized AS customer_id, l.vertical, l.source, l.region, l.created_date,
-         coalesce(r.conversion_count, 0) AS conversion_count,
-         coalesce(r.conversion_count, 0) > 0 AS has_conversion,
-         coalesce(r.active_contract_count, 0) AS active_contract_count,
-         coalesce(r.pending_contract_count, 0) AS pending_contract_count,
-         coalesce(r.total_active_premium, 0.0) AS total_active_premium,
-         r.first_conversion_date,
-         l.was_duplicated AS lead_was_duplicated,
-         l.has_attribute_conflict AS lead_has_attribute_conflict
-  FROM canonical l LEFT JOIN lead_rollup r ON l.lead_id = r.matched_lead_id)"""
-
 KPI_CTE = f"""kpi AS (
   SELECT CAST(date_trunc('month', created_date) AS DATE) AS lead_month,
          coalesce(vertical, 'unknown') AS vertical, coalesce(source, 'unknown') AS source,
@@ -136,60 +102,26 @@ KPI_CTE = f"""kpi AS (
 kpi_rated AS (
   SELECT *, {rate('converted_lead_count', 'lead_count')} AS conversion_rate FROM kpi)"""
 
-CUSTOMER_CTE = """lead_side AS (
-  SELECT email_normalized, count(*) AS lead_count, min(created_date) AS first_lead_date,
-         max(created_date) AS latest_lead_date
-  FROM canonical GROUP BY email_normalized),
-contract_side AS (
-  SELECT email_normalized,
-         count(*) FILTER (WHERE status IN ('active', 'cancelled')) AS conversion_count,
-         count(*) FILTER (WHERE status = 'active') AS active_contract_count,
-         count(*) FILTER (WHERE status = 'pending') AS pending_contract_count,
-         sum(premium) FILTER (WHERE status = 'active') AS active_premium
-  FROM dedup GROUP BY email_normalized),
-customer AS (
-  SELECT coalesce(l.email_normalized, c.email_normalized) AS customer_id,
-         coalesce(l.lead_count, 0) AS lead_count,
-         coalesce(c.conversion_count, 0) AS conversion_count,
-         coalesce(c.active_contract_count, 0) AS active_contract_count,
-         coalesce(c.pending_contract_count, 0) AS pending_contract_count,
-         CASE WHEN coalesce(c.active_contract_count, 0) = 0 THEN 0.0 ELSE c.active_premium END AS total_active_premium,
-         coalesce(c.active_contract_count, 0) > 0 AS has_active_contract,
-         l.first_lead_date, l.latest_lead_date
-  FROM lead_side l FULL OUTER JOIN contract_side c ON l.email_normalized = c.email_normalized)"""
-
-
 def with_ctes(*ctes: str, select: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + select
 
 
-ALL_CORE = (STG_LEADS_CTE, STG_CONVERSIONS_CTE, CANONICAL_CTE, DEDUP_CTE, ATTRIBUTION_CTE, LEAD_MART_CTE, KPI_CTE,
-            CUSTOMER_CTE)
+ALL_CORE = (STG_LEADS_CTE, STG_CONVERSIONS_CTE, DEDUP_CTE, ATTRIBUTION_CTE, KPI_CTE)
 
 STAGE_LEADS = with_ctes(STG_LEADS_CTE, select="SELECT * FROM stg_leads")
 STAGE_CONVERSIONS = with_ctes(STG_CONVERSIONS_CTE, select="SELECT * FROM stg_conversions")
-CANONICAL_LEADS = with_ctes(STG_LEADS_CTE, CANONICAL_CTE, select="SELECT * FROM canonical")
 DEDUPE_CONVERSIONS = with_ctes(STG_CONVERSIONS_CTE, DEDUP_CTE, select="SELECT * FROM dedup")
-ATTRIBUTE_CONVERSIONS = with_ctes(STG_LEADS_CTE, STG_CONVERSIONS_CTE, CANONICAL_CTE, DEDUP_CTE, ATTRIBUTION_CTE,
-                                  select="SELECT * FROM attribution")
-LEAD_CONVERSION_MART = with_ctes(STG_LEADS_CTE, STG_CONVERSIONS_CTE, CANONICAL_CTE, DEDUP_CTE, ATTRIBUTION_CTE,
-                                 LEAD_MART_CTE, select="SELECT * FROM lead_mart")
-MONTHLY_CONVERSION_KPI = with_ctes(STG_LEADS_CTE, STG_CONVERSIONS_CTE, CANONICAL_CTE, DEDUP_CTE, ATTRIBUTION_CTE,
-                                   LEAD_MART_CTE, KPI_CTE,
-                                   select="SELECT * FROM kpi_rated ORDER BY lead_month NULLS LAST, vertical, source")
-CUSTOMER_MART = with_ctes(STG_LEADS_CTE, STG_CONVERSIONS_CTE, CANONICAL_CTE, DEDUP_CTE, CUSTOMER_CTE,
-                          select="SELECT * FROM customer")
+ATTRIBUTE_CONVERSIONS = with_ctes(STG_CONVERSIONS_CTE, DEDUP_CTE, ATTRIBUTION_CTE, select="SELECT * FROM attribution")
+MONTHLY_CONVERSION_KPI = with_ctes(
+    KPI_CTE, select="SELECT * FROM kpi_rated ORDER BY lead_month NULLS LAST, vertical, source")
 UNIQUE_CONVERSION_CHECK = with_ctes(STG_CONVERSIONS_CTE, DEDUP_CTE, select="""
 SELECT conversion_id, count(*) AS record_count FROM dedup GROUP BY conversion_id HAVING count(*) > 1""")
 
 QUERIES = {
     "stage_leads": STAGE_LEADS,
     "stage_conversions": STAGE_CONVERSIONS,
-    "canonical_leads": CANONICAL_LEADS,
     "dedupe_conversions": DEDUPE_CONVERSIONS,
     "attribute_conversions": ATTRIBUTE_CONVERSIONS,
-    "lead_conversion_mart": LEAD_CONVERSION_MART,
     "monthly_conversion_kpi": MONTHLY_CONVERSION_KPI,
-    "customer_mart": CUSTOMER_MART,
     "unique_conversion_check": UNIQUE_CONVERSION_CHECK,
 }

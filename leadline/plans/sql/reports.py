@@ -1,7 +1,6 @@
 """Reference SQL for the reports, delivery monitors and point-in-time views."""
 
-from leadline.plans.sql.core import (ALL_CORE, ATTRIBUTION_CTE, CANONICAL_CTE, DEDUP_CTE, STG_CONVERSIONS_CTE,
-                                     STG_LEADS_CTE, norm, parse_date, rate, with_ctes)
+from leadline.plans.sql.core import ALL_CORE, STG_CONVERSIONS_CTE, norm, parse_date, rate, with_ctes
 
 MONTH = "CAST(date_trunc('month', {c}) AS DATE)"
 
@@ -175,14 +174,6 @@ SELECT feed, load_date, count(*) AS rows, count(*) FILTER (WHERE delay > 30) AS
     SELECT 'conversions', CAST(ingested_at AS DATE), {parse_date('signed_date')} FROM conversions))
 GROUP BY ALL"""
 
-_CUTOFF = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
-ATTRIBUTION_AS_OF_INGEST = with_ctes(
-    f"leads_then AS (SELECT * FROM leads WHERE ingested_at <= {_CUTOFF})",
-    f"conversions_then AS (SELECT * FROM conversions WHERE ingested_at <= {_CUTOFF})",
-    STG_LEADS_CTE.replace("FROM leads)", "FROM leads_then)"),
-    STG_CONVERSIONS_CTE.replace("FROM conversions)", "FROM conversions_then)"),
-    CANONICAL_CTE, DEDUP_CTE, ATTRIBUTION_CTE, select="SELECT * FROM attribution")
-
 UNATTRIBUTED_PREMIUM_BY_MONTH = with_ctes(*ALL_CORE, select=f"""
 SELECT {MONTH.format(c='signed_date')} AS signed_month, count(*) AS unmatched_contracts,
        count(*) FILTER (WHERE status = 'active') AS unmatched_active_contracts,
@@ -219,5 +210,4 @@ QUERIES = {
     "resent_deliveries": RESENT_DELIVERIES,
     "delivery_volume_by_hour": DELIVERY_VOLUME_BY_HOUR,
     "late_arrival_monitor": LATE_ARRIVAL_MONITOR,
-    "attribution_as_of_ingest": ATTRIBUTION_AS_OF_INGEST,
 }

@@ -34,7 +34,7 @@ def marker_path(root: str, run_id: str) -> str:
 
 def publish(spark: SparkSession, root: str, run_id: str, tables: list[str]) -> None:
     """Make ``run_id``'s tables the current ones (call only after they are fully written)."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     marker = spark.createDataFrame([(run_id, now, list(tables))], MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").parquet(marker_path(root, run_id))
 
@@ -54,10 +54,10 @@ def store_and_publish(df: DataFrame, root: str, table: str, run_id: str) -> Data
 
 def published_runs(spark: SparkSession, root: str) -> DataFrame:
     """All publication markers (run_id, published_at, tables); empty when nothing was published."""
-    try:
-        return spark.read.schema(MARKER_SCHEMA).parquet(f"{root.rstrip('/')}/published/*")
-    except Exception:
+    published = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/published")
+    if not published.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(published):
         return spark.createDataFrame([], MARKER_SCHEMA)
+    return spark.read.schema(MARKER_SCHEMA).parquet(f"{published}/*")
 
 
 def current_run(spark: SparkSession, root: str, table: str | None = None) -> str | None:

@@ -63,12 +63,14 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV exports as delivered.
 
-    Quoted fields may hold commas; an empty field is NULL; padding inside a
+    Quoted fields may hold commas, line breaks and doubled quotes; an empty field is NULL; padding inside a
     field is kept (the cleaning step decides what padding means).
     """
     return (spark.read
             .option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("escape", '"')
+            .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .schema(schema)

@@ -28,6 +28,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write header CSV that keeps padding intact (Spark trims by default)."""
     (df.write.mode("errorifexists")
        .option("header", True)
+       .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))

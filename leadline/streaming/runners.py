@@ -17,6 +17,7 @@ from leadline.operators.resolve import dedupe_finalize, dedupe_partial
 from leadline.plans.deliveries import FEED_DATE_COLUMNS
 from leadline.plans.resolution import CONVERSION_SURVIVOR_ORDER
 from leadline.plans.staging import stage_conversions
+from leadline.functions.calendar import utc_date, utc_hour
 from leadline.functions.parsing import parse_mixed_date
 from leadline.sources.schemas import CONVERSIONS_SCHEMA, LEADS_SCHEMA, SCHEMAS
 from leadline.streaming.changelog import ChangeLogTable, CommitLog, new_attempt
@@ -24,11 +25,12 @@ from leadline.streaming.incremental import IncrementalModel
 
 
 def feed_stream(spark: SparkSession, source_dir: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one feed (``<feed>*.parquet`` below ``source_dir``) with its fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[feed]).option("pathGlobFilter", f"{feed}*.parquet")
+    """Stream the table that batch jobs read, ``<feed>.parquet``, whether it is one file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # Spark streams a single file only through a pattern; this one matches the table's own name.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{feed}.parque[t]")
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -47,7 +49,7 @@ def land_feed(spark: SparkSession, source_dir: str, feed: str, table_path: str,
     the row.
     """
     stream = feed_stream(spark, source_dir, feed)
-    out = stream.withColumn("load_date", F.to_date("ingested_at")).withColumn("run_id", F.lit(run_id))
+    out = stream.withColumn("load_date", utc_date("ingested_at")).withColumn("run_id", F.lit(run_id))
     _run(out.writeStream.format("parquet").partitionBy("load_date").outputMode("append").option("path", table_path),
          checkpoint)
     cols = [f.name for f in SCHEMAS[feed].fields]
@@ -142,7 +144,7 @@ def stream_delivery_volume(spark: SparkSession, source_dir: str, root: str) -> D
     hour and no window is ever closed.
     """
     rows = _monitor_rows(spark, source_dir)
-    agg = rows.groupBy("feed", F.date_trunc("hour", "ingested_at").alias("hour_start"), "source_file") \
+    agg = rows.groupBy("feed", utc_hour("ingested_at").alias("hour_start"), "source_file") \
               .agg(F.count(F.lit(1)).alias("n"))
     table = _upsert_aggregate(spark, agg, ["feed", "hour_start", "source_file"], root)
     return table.current().groupBy("feed", "hour_start").agg(F.sum("n").cast("long").alias("rows"),
@@ -152,7 +154,7 @@ def stream_delivery_volume(spark: SparkSession, source_dir: str, root: str) -> D
 def stream_late_arrivals(spark: SparkSession, source_dir: str, root: str, days: int) -> DataFrame:
     """Per feed and load day: rows, rows more than ``days`` late, unparsed dates and the largest delay."""
     rows = _monitor_rows(spark, source_dir)
-    load_date = F.to_date("ingested_at")
+    load_date = utc_date("ingested_at")
     delay = F.datediff(load_date, F.col("business_date")).cast("long")
     agg = rows.groupBy("feed", load_date.alias("load_date")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(delay > days).alias("late_rows"),

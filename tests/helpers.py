@@ -7,6 +7,8 @@ import math
 
 import duckdb
 
+from leadline.plans.layers import build_layers
+
 RAW_TABLES = ("leads", "conversions", "feed_files")
 
 
@@ -19,6 +21,14 @@ def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def add_resolved(con: duckdb.DuckDBPyConnection, leads, conversions) -> duckdb.DuckDBPyConnection:
+    """Add the merged leads and the marts, which have hand-worked tests of their own, for queries built on them."""
+    layers = build_layers(leads, conversions)
+    for name, df in {"canonical": layers.canonical, "lead_mart": layers.lead_mart, "customer": layers.customer}.items():
+        con.register(name, df.toArrow())
+    return con
+
+
 def _norm(v):
     if v is None:
         return (0, "")

@@ -3,34 +3,42 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadline import jobs
+from leadline.jobs import DEFAULT_CUTOFF
 from leadline.plans.sql.core import ATTRIBUTE_CONVERSIONS, MONTHLY_CONVERSION_KPI
-from leadline.plans.sql.reports import ATTRIBUTION_AS_OF_INGEST
-from tests.helpers import _norm, duckdb_connection
+from leadline.sources.raw import read_conversions, read_leads
+from tests.helpers import _norm, add_resolved, assert_same_rows, duckdb_connection
 
 CUTOFF = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
 
 
 @pytest.fixture(scope="module")
-def sample(data_root):
+def sample(spark, data_root):
+    """The tables' folder, and two connections: one to all rows, one to the rows loaded by the cutoff."""
     path = f"{data_root}/odd" if os.path.isdir(f"{data_root}/odd") else f"{data_root}/sf0.001"
-    con = duckdb_connection(path)
+    leads, conversions = read_leads(spark, path), read_conversions(spark, path)
+    now = add_resolved(duckdb_connection(path), leads, conversions)
+    then = duckdb_connection(path)
     for name in ("leads", "conversions"):
-        con.execute(f"CREATE VIEW {name}_then AS SELECT * FROM {name} WHERE ingested_at <= {CUTOFF}")
-    return path, con
+        then.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet') WHERE ingested_at <= {CUTOFF}")
+    loaded = F.col("ingested_at") <= F.lit(DEFAULT_CUTOFF)
+    return path, now, add_resolved(then, leads.where(loaded), conversions.where(loaded))
 
 
-def _kpi(con, then: bool):
-    sql = MONTHLY_CONVERSION_KPI
-    if then:
-        sql = sql.replace("FROM leads)", "FROM leads_then)").replace("FROM conversions)", "FROM conversions_then)")
-    return {tuple(r[:3]): r[3:] for r in con.execute(sql).fetchall()}
+def _kpi(con):
+    return {tuple(r[:3]): r[3:] for r in con.execute(MONTHLY_CONVERSION_KPI).fetchall()}
+
+
+def test_attribution_as_of_ingest(spark, sample):
+    path, _, then = sample
+    assert_same_rows(jobs.attribution_as_of_ingest(spark, path), then, ATTRIBUTE_CONVERSIONS)
 
 
 def test_kpi_restatement(spark, sample):
-    path, con = sample
-    before, after = _kpi(con, True), _kpi(con, False)
+    path, now, then = sample
+    before, after = _kpi(then), _kpi(now)
     expected = set()
     for cell in set(before) | set(after):
         b = before.get(cell, (0, 0, 0, None))
@@ -44,10 +52,10 @@ def test_kpi_restatement(spark, sample):
 
 
 def test_late_lead_reattribution(spark, sample):
-    path, con = sample
+    path, now, then = sample
     cols = lambda rows: {r[0]: (r[12], r[13]) for r in rows}
-    before = cols(con.execute(ATTRIBUTION_AS_OF_INGEST).fetchall())
-    after = cols(con.execute(ATTRIBUTE_CONVERSIONS).fetchall())
+    before = cols(then.execute(ATTRIBUTE_CONVERSIONS).fetchall())
+    after = cols(now.execute(ATTRIBUTE_CONVERSIONS).fetchall())
     expected = {(cid, b[0], b[1], after.get(cid, (None, None))[0], after.get(cid, (None, None))[1])
                 for cid, b in before.items() if b != after.get(cid, (None, None))}
     got = {tuple(r) for r in jobs.late_lead_reattribution(spark, path).collect()}

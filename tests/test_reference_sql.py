@@ -6,19 +6,19 @@ import pytest
 
 from leadline import jobs
 from leadline.plans.sql import QUERIES
-from tests.helpers import assert_same_rows, duckdb_connection
+from leadline.sources.raw import read_conversions, read_leads
+from tests.helpers import add_resolved, assert_same_rows, duckdb_connection
 
-CORE = {"stage_leads", "stage_conversions", "canonical_leads", "dedupe_conversions", "attribute_conversions",
-        "lead_conversion_mart", "monthly_conversion_kpi", "customer_mart"}
+CORE = {"stage_leads", "stage_conversions", "dedupe_conversions", "attribute_conversions", "monthly_conversion_kpi"}
 NAMES = sorted(set(QUERIES) - CORE)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def sample(request, data_root):
+def sample(spark, request, data_root):
     path = f"{data_root}/{request.param}"
     if not os.path.isdir(path):
         pytest.skip(f"{path} not present")
-    return path, duckdb_connection(path)
+    return path, add_resolved(duckdb_connection(path), read_leads(spark, path), read_conversions(spark, path))
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -10,7 +10,8 @@ from leadline import jobs
 from leadline.plans.sql import QUERIES
 from leadline.sources.raw import read_table
 from leadline.sources.schemas import SCHEMAS
-from tests.helpers import assert_same_rows, duckdb_connection
+from leadline.sources.raw import read_conversions, read_leads
+from tests.helpers import add_resolved, assert_same_rows, duckdb_connection
 
 # Invented placeholder address given to a third of the rows.
 HOT = "  Hot.Placeholder@example.com"
@@ -32,5 +33,5 @@ def skewed_dir(spark, data_root):
 @pytest.mark.parametrize("name", ["attribute_conversions", "customer_mart", "orphan_prior_lead_counts",
                                   "monthly_conversion_kpi"])
 def test_hot_email(spark, skewed_dir, name):
-    con = duckdb_connection(skewed_dir)
+    con = add_resolved(duckdb_connection(skewed_dir), read_leads(spark, skewed_dir), read_conversions(spark, skewed_dir))
     assert_same_rows(getattr(jobs, name)(spark, skewed_dir), con, QUERIES[name])
