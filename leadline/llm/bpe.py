@@ -39,7 +39,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LOOK_AHEAD = 2
 # A piece starts at every space before a visible character.
 WORD_BORDER = re.compile(r" (?=\S)")
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
 CACHED_PAIRS = 1 << 19
 BATCH_ROWS = 500
 RANK_FILE = "byte_bpe_50k.tiktoken"

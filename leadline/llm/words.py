@@ -4,7 +4,7 @@ A batch of texts arrives from Spark as one Arrow string array.  Splitting it
 word by word in Python would dominate every job here, so the split runs over
 the batch's raw UTF-8 bytes: a table says which bytes belong to a word, and
 word starts, ends and 64-bit word hashes come out as arrays.  Batches are cut
-into blocks of a few megabytes at document borders, which bounds the memory of
+into small blocks at document borders, which bounds the memory of
 a task whatever the batch or the corpus holds.
 
 Words are compared by their hash; two different words share one with a
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # Words of anything but ASCII white space.
