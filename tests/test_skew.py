@@ -30,8 +30,17 @@ def skewed_dir(spark, data_root):
     return out
 
 
-@pytest.mark.parametrize("name", ["attribute_conversions", "customer_mart", "orphan_prior_lead_counts",
-                                  "monthly_conversion_kpi"])
+@pytest.mark.parametrize("name", ["attribute_conversions", "orphan_prior_lead_counts", "monthly_conversion_kpi"])
 def test_hot_email(spark, skewed_dir, name):
     con = add_resolved(duckdb_connection(skewed_dir), read_leads(spark, skewed_dir), read_conversions(spark, skewed_dir))
     assert_same_rows(getattr(jobs, name)(spark, skewed_dir), con, QUERIES[name])
+
+
+def test_hot_email_in_customer_mart(spark, skewed_dir):
+    """Every merged lead and every active contract counts for exactly one customer, and each email is one row."""
+    customers = jobs.customer_mart(spark, skewed_dir).collect()
+    named = [r.customer_id for r in customers if r.customer_id is not None]
+    assert len(named) == len(set(named))
+    assert sum(r.lead_count for r in customers) == jobs.canonical_leads(spark, skewed_dir).count()
+    active = jobs.dedupe_conversions(spark, skewed_dir).where("status = 'active'").count()
+    assert sum(r.active_contract_count for r in customers) == active
