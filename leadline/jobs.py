@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from leadline.operators.graph import email_identity_components as _components
 from leadline.plans import approx as _approx
+from leadline.plans import credit as _credit
 from leadline.plans import deliveries as _deliv
 from leadline.plans import history as _hist
+from leadline.plans import lineage as _lineage
 from leadline.plans import profiling as _prof
 from leadline.plans import quality as _q
 from leadline.plans import reports as _rep
@@ -362,6 +364,21 @@ def late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deliv.late_arrival_monitor(_deliv.feed_rows(_raw_tables(spark, data_dir)), DEFAULT_LATE_DAYS)
 
 
+def kpi_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _resolved(spark, data_dir)
+    return _lineage.kpi_source_files(read_leads(spark, data_dir), read_conversions(spark, data_dir), layers.canonical,
+                                     layers.attribution)
+
+
+def verify_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lineage.verify_resent_files(read_feed_files(spark, data_dir), _raw_tables(spark, data_dir))
+
+
+def channel_credit_by_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir, persist=checkpointed)
+    return _credit.channel_credit_by_touch(layers.canonical, layers.attribution)
+
+
 # -- point in time ---------------------------------------------------------------
 
 def attribution_as_of_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,16 @@
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
   whose rank error is 1/accuracy of the group size and which always returns a
   value present in the data.
-* Heavy hitters are found in two passes: every partition proposes the values
-  holding at least the threshold share of *its own* rows (a value above the
-  threshold overall must be above it in some partition), and the proposals
-  are then counted exactly.  Only the short candidate list ever moves.
+* Heavy hitters are found in two passes: a frequent-items sketch of fixed size
+  (``approx_top_k``) names the candidates, which are then counted exactly.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from leadline.functions.calendar import month_bucket
 from leadline.functions.text import normalize_text
@@ -64,25 +60,13 @@ def approx_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _local_frequent(share: float):
-    def propose(batches):
-        counts: Counter = Counter()
-        rows = 0
-        for pdf in batches:
-            values = pdf["value"].dropna()
-            rows += len(pdf)
-            counts.update(values.value_counts().to_dict())
-        floor = share * rows
-        keep = [v for v, n in counts.items() if n >= floor and n > 0]
-        yield pd.DataFrame({"value": pd.Series(keep, dtype="object")})
-    return propose
-
-
 def frequent_values(df: DataFrame, col: str, share: float) -> DataFrame:
     """Every non-NULL value of ``col`` holding at least ``share`` of all rows, with its exact row count."""
     values = df.select(F.col(col).alias("value"))
-    candidates = values.mapInPandas(_local_frequent(share), T.StructType([T.StructField("value", T.StringType())])) \
-                       .distinct()
+    # At most 1 / share values can reach the threshold; twice as many candidates leave room for the sketch's error.
+    listed, tracked = math.ceil(2 / share), math.ceil(50 / share)
+    top = values.where(F.col("value").isNotNull()).agg(F.expr(f"approx_top_k(value, {listed}, {tracked})").alias("top"))
+    candidates = top.select(F.explode("top.item").alias("value"))
     total = df.agg(F.count(F.lit(1))).scalar()
     counted = values.join(candidates, "value", "left_semi").groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
     return counted.where(F.col("rows") >= F.lit(share) * total)

@@ -7,7 +7,7 @@ lost executor or a restarted driver can read what was written before.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -47,8 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing a local one only when none is configured.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``; that setting
-    always wins.  Only a session without it (a laptop or a test) gets a fresh
-    private folder.
+    always wins.  Only a local session without it (a laptop or a test) gets a
+    fresh private folder; on a cluster no machine could read another's.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -61,6 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="leadline-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -86,12 +88,3 @@ def _looks_generated(path: str) -> bool:
         return True
     except ValueError:
         return False
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local filesystem calls."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path and os.path.isabs(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from leadline.sources.schemas import CONVERSIONS_SCHEMA, FEED_FILES_SCHEMA, LEADS_SCHEMA, SCHEMAS
+from leadline.sources.schemas import CONVERSIONS_SCHEMA, FEED_FILES_SCHEMA, LEADS_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,10 +56,6 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "feed_files"), FEED_FILES_SCHEMA)
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, name), SCHEMAS[name])
-
-
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV exports as delivered.
 
