@@ -35,6 +35,8 @@ from leadline.llm import words as W
 from leadline.operators.graph import connected_components
 
 SEED = 42
+# Lists with more entries than this are walked instead of compared entry by entry.
+LONG_LIST = 256
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4) -> DataFrame:
@@ -142,28 +144,67 @@ def links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
                    .mapInArrow(run, "src bigint, dst bigint").distinct())
 
 
+def _near(differ: np.ndarray, max_bits: int) -> np.ndarray:
+    """Which pairs agree in enough bytes and differ in few enough bits; ``differ`` is the exclusive or of each pair."""
+    agree = (differ.view(np.uint8).reshape(-1, 8) == 0).sum(1)
+    return (agree >= 8 - max_bits) & (np.bitwise_count(differ) <= max_bits)
+
+
+def _first_list(differ: np.ndarray, groups: list[tuple[int, ...]]) -> np.ndarray:
+    """Number of the first group of positions in which each pair agrees."""
+    agree = differ.view(np.uint8).reshape(-1, 8) == 0
+    return np.stack([agree[:, group].all(1) for group in groups], 1).argmax(1)
+
+
 def _links_in_lists(keys: np.ndarray, prints: np.ndarray, max_bits: int,
                     groups: list[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each member of a component within a list, beside the component's first member.
+    """Pairs of entries that connect the linked members of each list, except where an earlier list connects them.
 
-    Keys are sorted; each run of equal keys is a list.
+    Keys are sorted; each run of equal keys is a list.  Short lists are
+    compared together, entry by entry; a long one is walked.
     """
-    least = 8 - max_bits
+    numbers = keys >> (8 * len(groups[0]))
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    sizes = np.diff(starts, append=len(keys))
+    pairs = [_walk(prints[i:i + n], max_bits, groups, numbers[i]) + i
+             for i, n in zip(starts, sizes) if n > LONG_LIST]
+
     label = np.arange(len(keys))
-    at, step = np.arange(len(keys)), 1
+    at, step = np.flatnonzero(np.repeat(sizes <= LONG_LIST, sizes)), 1
     while len(at := at[at + step < len(keys)]) and len(at := at[keys[at] == keys[at + step]]):
         new = at[label[at] != label[at + step]]
         differ = prints[new] ^ prints[new + step]
-        agree = differ.view(np.uint8).reshape(-1, 8) == 0
-        near = (agree.sum(1) >= least) & (np.bitwise_count(differ) <= max_bits)
-        new, agree = new[near], agree[near]
-        first = np.stack([agree[:, group].all(1) for group in groups], 1).argmax(1)
-        new = new[first == keys[new] >> (8 * len(groups[0]))]
+        near = _near(differ, max_bits)
+        new, differ = new[near], differ[near]
+        new = new[_first_list(differ, groups) == numbers[new]]
         if len(new):
             label = _merge(label, new, new + step)
         step += 1
     joined = np.flatnonzero(label != np.arange(len(label)))
-    return label[joined], joined
+    a, b = np.concatenate([np.stack([label[joined], joined]), *pairs], 1)
+    return a, b
+
+
+def _walk(prints: np.ndarray, max_bits: int, groups: list[tuple[int, ...]], number: int) -> np.ndarray:
+    """Links within one list, found by going from each entry to all near ones that were not reached before.
+
+    Entries that were reached are not compared with each other, so a large
+    group of near copies takes little more than one pass over the list.  Steps
+    between entries that share an earlier list are taken but not returned.
+    """
+    links = [np.zeros((2, 0), np.int64)]
+    rest, reached = np.arange(len(prints)), []
+    while len(rest):
+        if not reached:
+            reached, rest = [rest[0]], rest[1:]
+        at = reached.pop()
+        differ = prints[rest] ^ prints[at]
+        near = _near(differ, max_bits)
+        found, differ, rest = rest[near], differ[near], rest[~near]
+        reached.extend(found)
+        own = found[_first_list(differ, groups) == number]
+        links.append(np.stack([np.full(len(own), at), own]))
+    return np.concatenate(links, 1)
 
 
 def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -47,6 +47,8 @@ def test_links_connect_exactly_the_near_fingerprints(spark, max_bits):
         for bit in rng.sample(range(64), rng.choice([1, max_bits, max_bits + 1, 12])):
             near ^= 1 << bit
         prints.append(near)
+    # Many that agree in most bytes and so meet in long lists, some of them linked.
+    prints += [prints[0] ^ rng.getrandbits(14) for _ in range(600)]
     prints = sorted(set(prints))
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     pairs = links(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), max_bits).collect()
