@@ -16,10 +16,19 @@ from leadline.llm.queries import read
 from leadline.session import new_run_id, shared_path
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """A stored table with ``row_key``, the file and place of each row: every read finds it again, and no two rows share it.
+
+    Document ids may be missing or repeated, so they can't tell rows apart.
+    """
+    return docs.withColumn("row_key", F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; rows without an id can't be judged by it and stay."""
-    bad = quality.judge(docs, read(spark, data_dir, "labels")).where(~F.col("good")).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """Documents that the quality classifier accepts, each row judged by its own text."""
+    rows = with_row_key(docs)
+    bad = quality.judge(rows, read(spark, data_dir, "labels"), row_col="row_key").where(~F.col("good")).select("row_key")
+    return rows.join(bad, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,10 +38,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, or one without an id if none has any."""
+    rows = with_row_key(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    groups = simhash.near_duplicates(rows.select(order.alias("order"), "text"), "order")
+    first = groups.where(F.col("component_id") == F.col("order")).select("order.row_key")
+    return rows.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

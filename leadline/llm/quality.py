@@ -145,16 +145,19 @@ def site_shares(scored: DataFrame, host_col: str, path_col: str, evidence_col: s
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-          path_col: str = "lang", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+          path_col: str = "lang", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS,
+          row_col: str | None = None) -> DataFrame:
     """(id, evidence, site_share, quality, good) of every document.
 
     ``quality`` is the probability that the document is good, given its text
     and its site.  A text without words is judged by its site alone and is never
-    good.  Repeated documents are judged alike.
+    good.  Repeated documents are judged alike.  ``row_col`` names a column that
+    is returned too, to tell rows apart whose ids are missing or repeated.
     """
+    row = [row_col] if row_col else []
     weights = fit_classifier(docs, labels, id_col, text_col, label_col, sample_rows)
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(path_col).alias("path"),
-                       F.col(text_col).alias("text"))
+                       F.col(text_col).alias("text"), *row)
     scored = classify(rows, weights).checkpoint()
     shares, total = site_shares(scored, "host", "path")
     shares = shares.select(F.col("host").alias("__host"), F.col("path").alias("__path"), "share")
@@ -163,4 +166,4 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     site = F.col("host").eqNullSafe(F.col("__host")) & F.col("path").eqNullSafe(F.col("__path"))
     return scored.join(shares, site).select(
         F.col("id").alias(id_col), "evidence", F.col("share").alias("site_share"), quality.alias("quality"),
-        (F.col("evidence").isNotNull() & (quality >= 0.5)).alias("good"))
+        (F.col("evidence").isNotNull() & (quality >= 0.5)).alias("good"), *row)

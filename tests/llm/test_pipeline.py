@@ -38,3 +38,24 @@ def test_each_stage_takes_effect(spark):
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=Vocabulary.parse(read_ranks()).ranks, special_tokens={})
     assert library.decode(found[2].tokens) == texts[2]
     assert [notice in library.decode(found[i].tokens) for i in (1, 4, 7, 10)] == [False, False, False, True]
+
+
+def test_missing_and_repeated_ids(spark):
+    """Made-up documents: every row is judged and compared as itself, whatever its id."""
+    rng = random.Random(5)
+    good = [prose(rng, 120) for _ in range(200)]
+    junk = [prose(rng, 120).replace(" ", "### ") for _ in range(100)]
+    rows = [*enumerate(good[:150] + junk[:90])]
+    labels = [(i, int(i < 150), 0) for i, _ in rows]
+    rows += [(None, good[150]), (None, good[151]), (None, good[151]), (None, good[0]), (None, junk[90])]
+    rows += [(900, good[152]), (900, good[152]), (900, junk[91]), (901, good[153]), (901, good[1])]
+    folder = shared_path(spark, "test-corpus", new_run_id())
+    spark.createDataFrame([(i, t, "en", "src", len(t)) for i, t in rows],
+                          "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, prose(rng, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=Vocabulary.parse(read_ranks()).ranks, special_tokens={})
+    found = [(r.doc_id, library.decode(r.tokens)) for r in corpus_pipeline.run(spark, folder).collect()]
+    wanted = [*enumerate(good[:150]), (None, good[150]), (None, good[151]), (900, good[152]), (901, good[153])]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
