@@ -39,19 +39,19 @@ def verbatim_matches(docs: DataFrame, tests: DataFrame, window: int = 10, text_c
     order, and cannot be extended on either side.  Matches of fewer than
     ``window`` words count only if they hold a whole item.  Words are runs of
     letters, digits and characters beyond ASCII, compared without case (A-Z).
-    A NULL text has no words; an item without words or without an id matches
-    nothing.
+    A NULL text has no words, and an item without words matches nothing.  Matches
+    with an item without an id count like others; their ``item`` is NULL.
     """
     docs = docs.drop("n_words", "matches")
     out = docs.withColumns({"n_words": F.lit(0).cast("bigint"), "matches": F.array().cast(SPANS)})
-    items = tests.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("string"), F.col(item_text_col))
+    items = tests.select(F.col(item_col).cast("string"), F.col(item_text_col))
     schema = out.schema
     for block in _blocks(items.toLocalIterator(), block_bytes):
         out = out.mapInArrow(_search(_Suffixes.of(block, window), out.columns.index(text_col), len(docs.columns)), schema)
     return out
 
 
-def _blocks(rows: Iterator, limit: int) -> Iterator[list[tuple[str, str]]]:
+def _blocks(rows: Iterator, limit: int) -> Iterator[list[tuple[str | None, str]]]:
     """The items in lists of about ``limit`` characters; one empty list when there are none."""
     block, size = [], 0
     for item, text in rows:
@@ -68,7 +68,7 @@ def _blocks(rows: Iterator, limit: int) -> Iterator[list[tuple[str, str]]]:
 class _Suffixes:
     """The suffixes of a block of test items that a counting match can start with."""
 
-    names: list[str]
+    names: list[str | None]
     hashes: np.ndarray   # all words of all items, each item followed by a zero
     item: np.ndarray     # item of each suffix
     start: np.ndarray    # its first word
@@ -76,7 +76,7 @@ class _Suffixes:
     seeds: list[tuple[int, np.ndarray]]
 
     @classmethod
-    def of(cls, rows: list[tuple[str, str]], window: int) -> _Suffixes:
+    def of(cls, rows: list[tuple[str | None, str]], window: int) -> _Suffixes:
         parts, at = [], 0
         item, start, need = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for block in W.split(pa.array([text for _, text in rows], pa.string()), W.ALPHANUMERIC, True):
@@ -119,7 +119,7 @@ def _search(tests: _Suffixes, text_at: int, kept: int):
     return run
 
 
-def _add_matches(before: pa.Array, rows: list, starts: list, ends: list, items: list, names: list[str]) -> pa.Array:
+def _add_matches(before: pa.Array, rows: list, starts: list, ends: list, items: list, names: list[str | None]) -> pa.Array:
     found: dict[int, list[dict]] = {}
     for row, start, end, item in zip(*(np.concatenate([np.zeros(0, np.int64), *x]).tolist()
                                        for x in (rows, starts, ends, items))):

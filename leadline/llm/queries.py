@@ -31,10 +31,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document stands in the benchmark, and in which items."""
+    """How much of every document stands in the benchmark, and in which items; those without an id are not listed."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     found = decontaminate.verbatim_matches(docs, read(spark, data_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"])))
+    items = F.array_sort(F.array_compact(F.array_distinct(F.transform("matches", lambda m: m["item"]))))
     hit = decontaminate.hit_words("matches")
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
                         _sha256(F.array_join(items, ",")).alias("items_sha256"), (hit > 0).alias("contaminated"))

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadline.llm.decontaminate import hit_words, verbatim_matches
+from leadline.llm.queries import contaminated_documents
+from leadline.session import new_run_id, shared_path
 from tests.llm.texts import ODD_TEXTS, invented_texts, table
 
 
@@ -45,6 +47,14 @@ def test_matches_have_full_length(spark):
     assert sorted(tuple(m) for m in found) == [(1, 6, "q"), (7, 14, "q")]
 
 
+def test_items_without_an_id_count_but_are_not_listed(spark):
+    folder = shared_path(spark, "test-benchmark", new_run_id())
+    table(spark, ["x a b c y", "x d e f a b c", "x"]).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(None, "a b c"), (7, "d e f")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    found = contaminated_documents(spark, folder).orderBy("doc_id").select("n_hit", "n_items", "contaminated").collect()
+    assert [tuple(r) for r in found] == [(3, 0, True), (6, 1, True), (0, 0, False)]
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["some words"])
     none = spark.createDataFrame([], "item_id long, text string")
