@@ -121,15 +121,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, vector) of all rows whose vector has a direction: no NULL, infinite or NaN components, and not all zero.
 
-    Vectors of another length than the first in order of id are left out too.
+    Vectors of another length than most are left out too; of equally frequent lengths the largest counts.
     """
     def finite(x):
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
     rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(
         F.col("id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
-    first = rows.agg(F.min_by(F.size("vector"), "id")).first()[0]
-    return rows.where(F.size("vector") == (first or 0))
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    usual = lengths.agg(F.max(F.struct("n", "length"))["length"]).first()[0]
+    return rows.where(F.size("vector") == (usual or 0))
 
 
 def nearest(rows: DataFrame, is_query, neighbours: int = 5, recall: float = 0.95, id_col: str = "vec_id",

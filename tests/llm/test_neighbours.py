@@ -64,3 +64,9 @@ def test_heap_reaches_the_nearest_cells_first():
             radius = index.radius(vector, sizes, wanted)
             assert sizes[distance <= radius + 1e-12].sum() >= wanted
             assert sizes[distance < radius - 1e-12].sum() < wanted
+
+
+def test_a_truncated_first_vector_costs_only_itself(spark):
+    rows = spark.createDataFrame([(0, [1.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    found = nearest(rows, F.col("id") < 2, neighbours=1).collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(1, 2)]
