@@ -149,6 +149,10 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           row_col: str | None = None) -> DataFrame:
     """(id, evidence, site_share, quality, good) of every document.
 
+    ``path_col`` names the part of its host that a document comes from.  The
+    default, the language, stands in for the path of a URL, which tables of
+    documents without URLs don't have.
+
     ``quality`` is the probability that the document is good, given its text
     and its site.  A text without words is judged by its site alone and is never
     good.  Repeated documents are judged alike.  ``row_col`` names a column that
