@@ -213,6 +213,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         split, encode = vocabulary.pattern.findall, vocabulary.encode_piece
+        self._bytes_of = vocabulary.tokens.__getitem__
 
         def tokens(text: str) -> bytes:
             return array("i", [token for piece in split(text) for token in encode(piece.encode())]).tobytes()
@@ -232,6 +233,10 @@ class Encoder:
         start, *words = WORD_BORDER.split(text)
         return self._first(start) + b"".join(map(self._later, words))
 
+    def decode(self, tokens: bytes) -> bytes:
+        """The bytes that such tokens stand for."""
+        return b"".join(map(self._bytes_of, memoryview(tokens).cast("i")))
+
 
 @lru_cache(maxsize=1)
 def _encoder(ranks: bytes) -> Encoder:
@@ -252,11 +257,14 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", tokens_col: str = "tokens",
+           bytes_col: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text; a NULL text has none.
 
     The text column gives way to the tokens, which hold the same information;
-    an existing column of the tokens' name is replaced.
+    an existing column of the tokens' name is replaced.  To check the round
+    trip, ``bytes_col`` adds the bytes that the tokens decode to; the same worker
+    decodes them, so only one vocabulary is held in memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -267,10 +275,13 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", tokens_col: st
             ids = [encoder.encode(text.as_py() or "") for text in texts]
             ends = pa.array([0, *accumulate(len(x) // 4 for x in ids)], pa.int32())
             tokens = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.record_batch([*others, tokens], [*batch.schema.names[:-1], tokens_col])
+            decoded = {} if bytes_col is None else {bytes_col: pa.array(map(encoder.decode, ids), pa.binary())}
+            yield pa.record_batch([*others, tokens, *decoded.values()], [*batch.schema.names[:-1], tokens_col, *decoded])
 
-    kept = docs.drop(text_col, tokens_col)
+    kept = docs.drop(text_col, tokens_col, *filter(None, [bytes_col]))
     schema = kept.withColumn(tokens_col, F.array().cast("array<int>")).schema
+    if bytes_col is not None:
+        schema = schema.add(bytes_col, "binary")
     return docs.select(*[F.col(c) for c in kept.columns], F.col(text_col)).mapInArrow(run, schema)
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.llm import bpe, decontaminate, licenses, lines, neighbours, passages, quality, shards, simhash, toxicity
+from leadline.llm import (audit, bpe, decontaminate, licenses, lines, neighbours, passages, quality, shards, simhash, tokencounts,
+                          toxicity)
 from leadline.session import ensure_checkpoint_dir
 
 
@@ -47,10 +48,9 @@ def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's tokens and of the bytes they decode to."""
-    ranks = bpe.read_ranks()
-    tokens = bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    tokens = bpe.encode(read(spark, data_dir, "documents").select("doc_id", "text"), bpe.read_ranks(), bytes_col="decoded")
     ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
-    return bpe.decode(tokens, ranks).select(
+    return tokens.select(
         "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), _sha256(ids).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -91,3 +91,15 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """Word counts of every document and a digest of the words that no earlier document holds in the same passage."""
     kept = passages.drop_repeated_passages(read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
+
+
+def counted_documents(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether its tokens exceed the length of a training sequence."""
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), "text")
+    return tokencounts.count_tokens(docs, tokencounts.read_model()).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they can run."""
+    return audit.audit_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))

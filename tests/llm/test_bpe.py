@@ -53,4 +53,7 @@ def test_documents_make_the_round_trip(spark, library):
     rows = decode(encode(table(spark, texts), ranks), ranks).collect()
     assert {r.doc_id: r.tokens for r in rows} == {i: library.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == {i: t or "" for i, t in enumerate(texts)}
+    both = encode(table(spark, texts), ranks, bytes_col="matches")
+    assert both.columns == ["doc_id", "shard", "tokens", "matches"]
+    assert {r.doc_id: bytes(r.matches).decode() for r in both.collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert encode(table(spark, ["x"]).limit(0), ranks).count() == 0
