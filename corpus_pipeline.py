@@ -54,9 +54,8 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokens in place of texts; ``exact`` says that they decode to the same bytes."""
-    ranks = bpe.read_ranks()
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    decoded = bpe.decode(bpe.encode(docs.withColumn("text_crc32", checksum), ranks), ranks)
+    decoded = bpe.encode(docs.withColumn("text_crc32", checksum), bpe.read_ranks(), bytes_col="decoded")
     return decoded.withColumns({"n_tokens": F.size("tokens"), "exact": F.crc32("decoded") == F.col("text_crc32")}).drop("decoded")
 
 
