@@ -102,7 +102,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                   .select(F.col(id_col).alias("__id"), version.alias("__version"),
                           F.posexplode(_hashes(F.col(text_col), min_chars)).alias("place", "line"))
                   .where(F.col("line").isNotNull()).withColumn("line", F.unhex("line")))
-    drops = (places.join(runs.repeated(min_docs), "line").where(F.col("__id") != F.col("last_id"))
+    # Stored, so that Spark shuffles both sides for the join alone and can split a very common line.
+    repeated = runs.repeated(min_docs).checkpoint()
+    drops = (places.join(repeated, "line").where(F.col("__id") != F.col("last_id"))
                    .groupBy("__id", "__version").agg(F.array_sort(F.collect_set("place")).alias("__drops")))
     lines, drop = _lines(F.col(text_col)), F.coalesce("__drops", F.array().cast("array<int>"))
     ends = F.concat(F.array(F.lit(-1)), F.col("__drop"), F.array(F.size("__lines")))
