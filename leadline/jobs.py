@@ -27,9 +27,10 @@ from leadline.plans import lineage as _lineage
 from leadline.plans import profiling as _prof
 from leadline.plans import quality as _q
 from leadline.plans import reports as _rep
+from leadline.plans import versions as _versions
 from leadline.plans.layers import Layers, build_layers, checkpointed
 from leadline.plans.refresh import daily_refresh as _daily_refresh
-from leadline.session import new_run_id, shared_path
+from leadline.session import ensure_checkpoint_dir, new_run_id, shared_path
 from leadline.sources.publish import store_and_publish
 from leadline.sources.raw import csv_scan, read_conversions, read_feed_files, read_leads, read_table, table_path
 from leadline.sources.schemas import (CONVERSION_SOURCE_COLUMNS, CONVERSIONS_SOURCE_SCHEMA, LEAD_SOURCE_COLUMNS,
@@ -395,6 +396,15 @@ def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hist.kpi_restatement(read_leads(spark, data_dir), read_conversions(spark, data_dir), DEFAULT_CUTOFF)
 
 
+def canonical_lead_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _versions.canonical_lead_history(read_leads(spark, data_dir))
+
+
+def kpi_restatement_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return _versions.kpi_restatement_by_load_day(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
 # -- approximate profiling and identity ---------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

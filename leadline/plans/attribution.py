@@ -26,14 +26,14 @@ from leadline.operators.joins import asof_join, validated_key_join
 ATTRIBUTION_EXTRA_COLUMNS = ("matched_lead_id", "match_method", "match_quality", "days_to_conversion")
 
 
-def eligible_leads(canonical: DataFrame) -> DataFrame:
-    """Leads that can win a contract: id, email and creation date all known."""
+def eligible_leads(canonical: DataFrame, *keep: str) -> DataFrame:
+    """Leads that can win a contract: id, email and creation date all known; ``keep`` names further columns."""
     return (canonical
             .where(F.col("lead_id").isNotNull() & F.col("email_normalized").isNotNull()
                    & F.col("created_date").isNotNull())
             .select(F.col("lead_id").alias("__lead_id"),
                     F.col("email_normalized").alias("__lead_email"),
-                    F.col("created_date").alias("__lead_created")))
+                    F.col("created_date").alias("__lead_created"), *keep))
 
 
 def attribute_conversions(canonical: DataFrame, conversions: DataFrame) -> DataFrame:

@@ -100,6 +100,12 @@ def check_grains(datasets: dict[str, DataFrame]) -> DataFrame:
         for name, df in datasets.items()])
 
 
+def _known_pair() -> Column:
+    """Whether method and quality belong together."""
+    pairs = [(F.col("match_method") == method) & (F.col("match_quality") == quality) for method, quality, _ in MATCH_PAIRS]
+    return F.coalesce(reduce(Column.__or__, pairs), F.lit(False))
+
+
 def _allowed_pair() -> Column:
     ok = None
     for method, quality, attached in MATCH_PAIRS:
@@ -179,7 +185,7 @@ def layer_checks(layers: Layers, policy: StatusPolicy = DEFAULT_POLICY) -> list[
         _grain_violations(dd, ["conversion_id"], "conversion_id_unique"),
         _grain_violations(layers.canonical, ["lead_id"], "lead_id_unique"),
         _grain_violations(at, ["conversion_id"], "attribution_grain"),
-        _count(at.where(~_allowed_pair()), "match_pairs", CRITICAL),
+        _count(at.where(~_known_pair()), "match_pairs", CRITICAL),
     ]
 
 

@@ -24,21 +24,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.plans.layers import Layers, build_layers
-from leadline.plans.quality import CRITICAL, layer_checks, mart_checks, with_passed
-from leadline.sources.publish import publish, run_path
+from leadline.plans.quality import CRITICAL, check_attribution_laws, layer_checks, mart_checks, with_passed
+from leadline.sources.publish import publish, record_run, run_path
 from leadline.sources.sinks import persist_table
 
 MART_TABLES = ("lead_conversion_mart", "monthly_conversion_kpi", "customer_mart")
 
 
 def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame, root: str, run_id: str,
-                  blocking_files: DataFrame | None = None) -> DataFrame:
+                  blocking_files: DataFrame | None = None, check_laws: bool = False) -> DataFrame:
     """Run one full build under ``root``; returns (table_name, row_count, published) per mart.
 
     ``blocking_files`` optionally holds delivery problems that must hold the
     run back (for example ``blocking_deliveries(reconcile_deliveries(...))``:
-    files missing or short); when it has any row, nothing is published.
+    files missing or short); when it has any row, nothing is published.  With
+    ``check_laws``, neither is a run whose attribution breaks its own rules.
     """
+    record_run(spark, root, run_id)
 
     def persist(df: DataFrame, name: str) -> DataFrame:
         return persist_table(df, run_path(root, run_id, f"_work/{name}"))
@@ -67,7 +69,9 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame,
                          .where((F.col("severity") == CRITICAL) & ~F.col("passed")).limit(1).count())
     ok = critical_failures == 0
     if ok and blocking_files is not None:
-        ok = blocking_files.limit(1).count() == 0
+        ok = blocking_files.isEmpty()
+    if ok and check_laws:
+        ok = check_attribution_laws(layers.attribution, layers.canonical).isEmpty()
     decision = spark.createDataFrame([(run_id, ok)], "run_id string, published boolean")
     decision.coalesce(1).write.mode("errorifexists").parquet(run_path(root, run_id, "_decision"))
     if ok:

@@ -19,8 +19,11 @@ STAGED_CONVERSION_COLUMNS = ("conversion_id", "lead_id", "email_raw", "email_nor
                              "premium", "signed_date_raw", "signed_date", "status_raw", "status")
 
 
-def stage_leads(leads: DataFrame) -> DataFrame:
-    """Clean raw lead rows: normalized email and categories, parsed creation date, case kept for region."""
+def stage_leads(leads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean raw lead rows: normalized email and categories, parsed creation date, case kept for region.
+
+    ``keep`` names delivery columns to carry along.
+    """
     return clean_columns(leads, [
         ("lead_id", "lead_id", None),
         ("email_raw", "email", None),
@@ -33,11 +36,12 @@ def stage_leads(leads: DataFrame) -> DataFrame:
         ("created_date", "created_at", parse_mixed_date("created_at")),
         ("region_raw", "region", None),
         ("region", "region", trim_text("region")),
+        *[(c, c, None) for c in keep],
     ])
 
 
-def stage_conversions(conversions: DataFrame) -> DataFrame:
-    """Clean raw contract rows: normalized email and status, parsed premium and signing date."""
+def stage_conversions(conversions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean raw contract rows: normalized email and status, parsed premium and signing date; ``keep`` as for leads."""
     return clean_columns(conversions, [
         ("conversion_id", "conversion_id", None),
         ("lead_id", "lead_id", None),
@@ -49,4 +53,5 @@ def stage_conversions(conversions: DataFrame) -> DataFrame:
         ("signed_date", "signed_date", parse_mixed_date("signed_date")),
         ("status_raw", "status", None),
         ("status", "status", normalize_text("status")),
+        *[(c, c, None) for c in keep],
     ])

@@ -5,6 +5,10 @@ land; progress is kept in the checkpoint) and every job runs with the
 ``availableNow`` trigger, so one call processes everything that has landed
 and stops; scheduled several times a day it becomes an intraday refresh, and
 a restart resumes from the checkpoint without losing or repeating a file.
+
+A file is read however old its date is.  One that changed after it was read
+would be skipped in silence, so the size and date of every file are kept, and a
+change raises an error (``leadline.streaming.files``).
 """
 
 from __future__ import annotations
@@ -19,26 +23,35 @@ from leadline.plans.resolution import CONVERSION_SURVIVOR_ORDER
 from leadline.plans.staging import stage_conversions
 from leadline.functions.calendar import utc_date, utc_hour
 from leadline.functions.parsing import parse_mixed_date
+from leadline.sources.raw import table_path
 from leadline.sources.schemas import CONVERSIONS_SCHEMA, LEADS_SCHEMA, SCHEMAS
 from leadline.streaming.changelog import ChangeLogTable, CommitLog, new_attempt
+from leadline.streaming.files import FileRegister
 from leadline.streaming.incremental import IncrementalModel
 
 
+# By default, files dated a week before the newest one are left out.
+ANY_AGE = "36500d"
+
+
 def feed_stream(spark: SparkSession, source_dir: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the table that batch jobs read, ``<feed>.parquet``, whether it is one file or a folder of part files."""
-    reader = spark.readStream.schema(SCHEMAS[feed])
+    reader = spark.readStream.schema(SCHEMAS[feed]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # Spark streams a single file only through a pattern; this one matches the table's own name.
     return reader.parquet(f"{source_dir.rstrip('/')}/{feed}.parque[t]")
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(spark: SparkSession, query_writer, checkpoint: str, source_dir: str, feeds: tuple[str, ...] = ("leads", "conversions")) -> None:
+    """Process all files that have landed; those known from earlier runs must not have changed."""
+    register = FileRegister(spark, f"{checkpoint.rstrip('/')}-files", [table_path(source_dir, feed) for feed in feeds])
+    register.update()
+    query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    register.update()
 
 
-def land_feed(spark: SparkSession, source_dir: str, feed: str, table_path: str, checkpoint: str,
+def land_feed(spark: SparkSession, source_dir: str, feed: str, path: str, checkpoint: str,
               run_id: str) -> DataFrame:
     """Append every delivered row of ``feed`` to the raw table, exactly once, partitioned by load date.
 
@@ -50,10 +63,10 @@ def land_feed(spark: SparkSession, source_dir: str, feed: str, table_path: str,
     """
     stream = feed_stream(spark, source_dir, feed)
     out = stream.withColumn("load_date", utc_date("ingested_at")).withColumn("run_id", F.lit(run_id))
-    _run(out.writeStream.format("parquet").partitionBy("load_date").outputMode("append").option("path", table_path),
-         checkpoint)
+    _run(spark, out.writeStream.format("parquet").partitionBy("load_date").outputMode("append").option("path", path), checkpoint,
+         source_dir, (feed,))
     cols = [f.name for f in SCHEMAS[feed].fields]
-    landed = spark.read.parquet(table_path)
+    landed = spark.read.parquet(path)
     return landed.select(*cols, F.col("load_date").cast("date").alias("load_date"), "run_id")
 
 
@@ -82,7 +95,7 @@ def run_incremental(spark: SparkSession, source_dir: str, root: str) -> Incremen
         model.apply(leads, convs, batch_id)
         batch.unpersist()
 
-    _run(_union_feeds(spark, source_dir).writeStream.foreachBatch(process), f"{root}/_stream")
+    _run(spark, _union_feeds(spark, source_dir).writeStream.foreachBatch(process), f"{root}/_stream", source_dir)
     return model
 
 
@@ -106,7 +119,7 @@ def stream_dedupe_conversions(spark: SparkSession, source_dir: str, root: str) -
         table.write(batch, batch_id, attempt)
         log.commit(batch_id, attempt)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_stream")
+    _run(spark, agg.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_stream", source_dir, ("conversions",))
     return dedupe_finalize(table.current(), "conversion_id", staged.columns, CONVERSION_SURVIVOR_ORDER)
 
 
@@ -121,7 +134,7 @@ def _monitor_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def _upsert_aggregate(spark: SparkSession, agg: DataFrame, keys: list[str], root: str) -> ChangeLogTable:
+def _upsert_aggregate(spark: SparkSession, agg: DataFrame, keys: list[str], root: str, source_dir: str) -> ChangeLogTable:
     log = CommitLog(spark, root)
     table = ChangeLogTable(spark, root, "cells", keys, _static_schema(spark, agg), log)
 
@@ -132,7 +145,7 @@ def _upsert_aggregate(spark: SparkSession, agg: DataFrame, keys: list[str], root
         table.write(batch, batch_id, attempt)
         log.commit(batch_id, attempt)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_stream")
+    _run(spark, agg.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/_stream", source_dir)
     return table
 
 
@@ -146,7 +159,7 @@ def stream_delivery_volume(spark: SparkSession, source_dir: str, root: str) -> D
     rows = _monitor_rows(spark, source_dir)
     agg = rows.groupBy("feed", utc_hour("ingested_at").alias("hour_start"), "source_file") \
               .agg(F.count(F.lit(1)).alias("n"))
-    table = _upsert_aggregate(spark, agg, ["feed", "hour_start", "source_file"], root)
+    table = _upsert_aggregate(spark, agg, ["feed", "hour_start", "source_file"], root, source_dir)
     return table.current().groupBy("feed", "hour_start").agg(F.sum("n").cast("long").alias("rows"),
                                                              F.count(F.lit(1)).alias("files"))
 
@@ -159,4 +172,4 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str, root: str, days:
     agg = rows.groupBy("feed", load_date.alias("load_date")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(delay > days).alias("late_rows"),
         F.count_if(F.col("business_date").isNull()).alias("unparsed_rows"), F.max(delay).alias("max_delay_days"))
-    return _upsert_aggregate(spark, agg, ["feed", "load_date"], root).current()
+    return _upsert_aggregate(spark, agg, ["feed", "load_date"], root, source_dir).current()

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from leadline.plans.credit import channel_credit_by_touch
-from leadline.plans.layers import build_layers
+from leadline.plans.layers import build_layers, checkpointed
 from leadline.plans.lineage import kpi_source_files, verify_resent_files
 from leadline.sources.raw import read_conversions, read_leads
 from leadline.sources.schemas import CONVERSIONS_SCHEMA, FEED_FILES_SCHEMA, LEADS_SCHEMA
@@ -20,9 +20,8 @@ def named(value):
 
 @pytest.fixture(scope="module")
 def build(spark, data_root):
-    leads, conversions = (read(spark, f"{data_root}/sf0.001").persist() for read in (read_leads, read_conversions))
-    layers = build_layers(leads, conversions, persist=lambda df, name: df.persist())
-    return leads, conversions, layers
+    leads, conversions = (read(spark, f"{data_root}/sf0.001") for read in (read_leads, read_conversions))
+    return leads, conversions, build_layers(leads, conversions, persist=checkpointed)
 
 
 def test_files_behind_each_cell(build):
