@@ -18,9 +18,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadline.functions.calendar import utc_date
 from leadline.operators.graph import email_identity_components as _components
 from leadline.plans import approx as _approx
 from leadline.plans import credit as _credit
+from leadline.plans import customers as _customers
 from leadline.plans import deliveries as _deliv
 from leadline.plans import history as _hist
 from leadline.plans import lineage as _lineage
@@ -32,9 +34,11 @@ from leadline.plans.layers import Layers, build_layers, checkpointed
 from leadline.plans.refresh import daily_refresh as _daily_refresh
 from leadline.session import ensure_checkpoint_dir, new_run_id, shared_path
 from leadline.sources.publish import store_and_publish
-from leadline.sources.raw import csv_scan, read_conversions, read_feed_files, read_leads, read_table, table_path
+from leadline.sources.raw import (RECORD, csv_intake, csv_scan, read_conversions, read_feed_files, read_leads, read_table, reject_reason,
+                                  table_path)
 from leadline.sources.schemas import (CONVERSION_SOURCE_COLUMNS, CONVERSIONS_SOURCE_SCHEMA, LEAD_SOURCE_COLUMNS,
-                                      LEADS_SOURCE_SCHEMA)
+                                      LEADS_SOURCE_SCHEMA, SOURCE_SCHEMAS)
+from leadline.sources.sinks import persist_table
 from leadline.streaming import runners as _streams
 
 # Default cutoff for the point-in-time jobs (UTC load time).
@@ -129,6 +133,24 @@ def marts_from_csv(spark: SparkSession, leads_path: str, conversions_path: str)
     return _store(spark, leads_path, "lead_conversion_mart", layers.lead_mart)
 
 
+def csv_intake_with_rejects(spark: SparkSession, leads_path: str, conversions_path: str) -> DataFrame:
+    """Build and store the three marts from the good records of CSV exports; stores and returns the malformed ones.
+
+    Each path holds a folder ``source_file=<name>`` for each export file.
+    """
+    accepted, rejected = {}, []
+    for feed, path in (("leads", leads_path), ("conversions", conversions_path)):
+        schema = SOURCE_SCHEMAS[feed]
+        records = persist_table(csv_intake(spark, path, schema), shared_path(spark, "csv-intake", new_run_id(), feed))
+        accepted[feed] = records.where(F.col(RECORD).isNull()).drop(RECORD)
+        rejected.append(records.where(F.col(RECORD).isNotNull()).select(
+            F.lit(feed).alias("feed"), "source_file", reject_reason(schema).alias("reason"), RECORD))
+    layers = build_layers(accepted["leads"], accepted["conversions"], persist=checkpointed)
+    for name, mart in (("lead_conversion_mart", layers.lead_mart), ("monthly_conversion_kpi", layers.kpi), ("customer_mart", layers.customer)):
+        _store(spark, leads_path, name, mart)
+    return _store(spark, leads_path, "rejected_records", rejected[0].unionByName(rejected[1]))
+
+
 def unique_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _q.check_unique_conversion_ids(_layers(spark, data_dir).dedup)
 
@@ -199,6 +221,10 @@ def unresolved_orphan_candidates(spark: SparkSession, data_dir: str) -> DataFram
     return _prof.unresolved_orphan_candidates(read_leads(spark, data_dir), read_conversions(spark, data_dir))
 
 
+def unresolved_orphan_lead_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _prof.unresolved_orphan_lead_dates(read_leads(spark, data_dir), read_conversions(spark, data_dir))
+
+
 def email_agreement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prof.email_agreement_counts(read_leads(spark, data_dir), read_conversions(spark, data_dir))
 
@@ -347,6 +373,16 @@ def conflicting_conversion_duplicates(spark: SparkSession, data_dir: str) -> Dat
     return _rep.conflicting_conversion_duplicates(_layers(spark, data_dir).staged_conversions)
 
 
+def shopping_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customers.shopping_episodes(_resolved(spark, data_dir).lead_mart)
+
+
+def conversion_curve_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded = read_leads(spark, data_dir).select("ingested_at").unionByName(read_conversions(spark, data_dir).select("ingested_at"))
+    observed_until = loaded.agg(F.max(utc_date("ingested_at"))).first()[0]
+    return _customers.conversion_curve_by_source(_resolved(spark, data_dir).lead_mart, observed_until)
+
+
 # -- deliveries ----------------------------------------------------------------
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

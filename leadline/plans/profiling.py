@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from leadline.functions.parsing import classify_date_format, parse_amount, parse_mixed_date
 from leadline.functions.text import normalize_text
 from leadline.operators.joins import count_matches, count_prior_matches, mark_exists
+from leadline.operators.quantiles import exact_quantiles
 from leadline.sources.schemas import CONVERSION_SOURCE_COLUMNS, LEAD_SOURCE_COLUMNS
 
 # Categorical and amount columns whose raw value frequencies are profiled.
@@ -203,6 +204,17 @@ def unresolved_orphan_candidates(leads: DataFrame, conversions: DataFrame) -> Da
                         F.col("__created").alias("created_date"))
 
 
+def unresolved_orphan_lead_dates(leads: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Per orphan without an earlier same-email lead and per creation date of such leads: how many there are.
+
+    Says the same as ``unresolved_orphan_candidates`` without listing pairs, which
+    a placeholder email multiplies.
+    """
+    orphans = orphan_prior_lead_counts(leads, conversions).where((F.col("prior_leads") == 0) & F.col("email_normalized").isNotNull())
+    dates = _lead_points(leads).groupBy("__email", F.col("__created").alias("created_date")).agg(F.count(F.lit(1)).alias("leads"))
+    return orphans.join(dates, F.col("email_normalized") == F.col("__email")).select("conversion_id", "signed_date", "created_date", "leads")
+
+
 def _per_id_email(df: DataFrame, extra: list[str] = ()) -> DataFrame:
     return (df.where(F.col("lead_id").isNotNull())
               .groupBy("lead_id", *extra, normalize_text("email").alias("email_normalized"))
@@ -275,29 +287,17 @@ def fanout_details(leads: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def numeric_summary(df: DataFrame, value: str) -> DataFrame:
-    """Count, mean, sample deviation, min, exact interpolated quartiles and max of non-NULL values.
-
-    ``percentile`` keeps one counter per distinct value, so its state grows
-    with the value domain (cents of a premium), not with the row count.
-    """
+    """Count, mean, sample deviation, min, exact interpolated quartiles and max of non-NULL values; n = 0 without any."""
     v = F.col(value)
-    return df.where(v.isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("p25"),
-        F.percentile(v, 0.5).alias("p50"),
-        F.percentile(v, 0.75).alias("p75"),
-        F.max(v).alias("max"),
-    )
+    moments = df.where(v.isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"), F.max(v).alias("max"))
+    quartiles = exact_quantiles(df, value, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    columns = ("n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
+    return moments.unionByName(quartiles, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in columns])
 
 
 def premium_summary(conversions: DataFrame) -> DataFrame:
-    parsed = conversions.select(parse_amount("premium").alias("premium"))
-    summary = numeric_summary(parsed, "premium")
-    # An empty input still yields one row with n = 0.
-    return summary
+    return numeric_summary(conversions.select(parse_amount("premium").alias("premium")), "premium")
 
 
 def negative_premiums(conversions: DataFrame) -> DataFrame:

@@ -14,13 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar dates, adaptive execution with
-# skew-join splitting and partition coalescing, no web UI.
+# skew-join splitting and partition coalescing, no web UI, and streaming state
+# on local disks instead of in memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -6,7 +6,8 @@ pushdown reach the Parquet scan and no type is ever inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadline.sources.schemas import CONVERSIONS_SCHEMA, FEED_FILES_SCHEMA, LEADS_SCHEMA
@@ -56,7 +57,7 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "feed_files"), FEED_FILES_SCHEMA)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """Read header CSV exports as delivered.
 
     Quoted fields may hold commas, line breaks and doubled quotes; an empty field is NULL; padding inside a
@@ -69,5 +70,28 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .options(**options)
             .schema(schema)
             .csv(path))
+
+
+RECORD = "record"
+
+
+def csv_intake(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV exports with ``record``, the text of each malformed record; it is NULL for good ones.
+
+    ``path`` holds a folder ``source_file=<name>`` for each export file.  A record is
+    malformed if it has more or fewer fields than the header or an id that is not
+    a 64-bit integer.  Store the result before using it: Spark parses a record
+    differently when only some columns are read.
+    """
+    fields = [*schema.fields, T.StructField(RECORD, T.StringType()), T.StructField("source_file", T.StringType())]
+    return csv_scan(spark, path, T.StructType(fields), columnNameOfCorruptRecord=RECORD)
+
+
+def reject_reason(schema: T.StructType) -> Column:
+    """Why a record was rejected: ``fields`` for a wrong number of fields, else ``id``."""
+    texts = ", ".join(f"{name} string" for name in [*schema.names, "malformed"])
+    parsed = F.from_csv(RECORD, texts, {"columnNameOfCorruptRecord": "malformed", "escape": '"', "mode": "PERMISSIVE"})
+    return F.when(parsed["malformed"].isNotNull(), "fields").otherwise("id")

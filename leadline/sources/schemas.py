@@ -46,5 +46,6 @@ FEED_FILES_SCHEMA = T.StructType([
 ])
 
 SCHEMAS = {"leads": LEADS_SCHEMA, "conversions": CONVERSIONS_SCHEMA, "feed_files": FEED_FILES_SCHEMA}
+SOURCE_SCHEMAS = {"leads": LEADS_SOURCE_SCHEMA, "conversions": CONVERSIONS_SOURCE_SCHEMA}
 SOURCE_COLUMNS = {"leads": LEAD_SOURCE_COLUMNS, "conversions": CONVERSION_SOURCE_COLUMNS}
 KEYS = {"leads": "lead_id", "conversions": "conversion_id"}

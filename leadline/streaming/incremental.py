@@ -10,10 +10,11 @@ can change:
 * Deduplicated contracts keep the best row so far and the row count per
   ``conversion_id`` the same way.
 * Attribution is recomputed for the contracts the batch can affect: those
-  whose id changed, whose email equals an old or new email of a changed lead,
-  or that claim a changed lead id.  A late lead or a late duplicate that
-  blanks an email therefore re-attributes earlier contracts; nothing is
-  dropped for lateness.
+  whose id changed, that claim a lead whose email or creation date changed, or
+  that have an old or new email of such a lead and were signed on or after its
+  creation.  A late lead or a late duplicate that blanks an email therefore
+  re-attributes earlier contracts and nothing is dropped for lateness, while
+  new leads of a placeholder email leave its older contracts alone.
 * The lead mart is recomputed for changed leads and for leads that gained or
   lost contracts; the KPI applies the difference between their old and new
   mart rows to the affected cells (a cell that reaches zero leads is deleted).
@@ -33,7 +34,7 @@ from leadline.functions.calendar import month_bucket
 from leadline.functions.numeric import safe_rate
 from leadline.operators.resolve import (consensus_combine, consensus_finalize, consensus_partial, dedupe_combine,
                                         dedupe_finalize, dedupe_partial)
-from leadline.plans.attribution import attribute_conversions
+from leadline.plans.attribution import attribute_conversions, eligible_leads
 from leadline.plans.marts import customer_mart, lead_conversion_mart
 from leadline.plans.resolution import CONVERSION_SURVIVOR_ORDER, LEAD_ATTRIBUTES
 from leadline.plans.staging import stage_conversions, stage_leads
@@ -72,6 +73,20 @@ def _replace(current: DataFrame, changed: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(changed.select(*current.columns))
 
 
+def _moved_leads(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old and new (lead_id, email_normalized, created_date) of leads that can now win or lose other contracts."""
+    sides = [eligible_leads(df).select(F.col("__lead_id").alias("lead_id"), F.col("__lead_email").alias("email_normalized"),
+                                       F.col("__lead_created").alias("created_date")) for df in (old, new)]
+    return sides[0].unionByName(sides[1]).groupBy("lead_id", "email_normalized", "created_date").agg(
+        F.count(F.lit(1)).alias("sides")).where(F.col("sides") == 1).drop("sides")
+
+
+def _signed_since(contracts: DataFrame, moved: DataFrame) -> DataFrame:
+    """Contracts with the email of a moved lead that were signed on or after its creation."""
+    first = moved.groupBy(F.col("email_normalized").alias("__email")).agg(F.min("created_date").alias("__first"))
+    return contracts.join(first, (F.col("email_normalized") == F.col("__email")) & (F.col("signed_date") >= F.col("__first")), "left_semi")
+
+
 class IncrementalModel:
     """Keyed state tables under ``root`` and the logic that advances them one micro-batch at a time."""
 
@@ -178,9 +193,10 @@ class IncrementalModel:
         # Contracts whose attribution can change.
         touched_emails = old_canonical.select("email_normalized").unionByName(new_canonical.select("email_normalized"))
         changed_lead_ids = new_canonical.select("lead_id")
+        moved = _cut(_moved_leads(old_canonical, new_canonical))
         affected = (_in_null_safe(dedup_now, "conversion_id", new_dedup, "conversion_id")
-                    .unionByName(_in(dedup_now, "email_normalized", touched_emails, "email_normalized"))
-                    .unionByName(_in(dedup_now, "lead_id", changed_lead_ids, "lead_id"))
+                    .unionByName(_signed_since(dedup_now, moved))
+                    .unionByName(_in(dedup_now, "lead_id", moved, "lead_id"))
                     .dropDuplicates(["conversion_id"]))
         affected = _cut(affected)
         candidate_leads = _cut(_in(canonical_now, "email_normalized", affected, "email_normalized")

@@ -30,15 +30,15 @@ from leadline.streaming.files import FileRegister
 from leadline.streaming.incremental import IncrementalModel
 
 
+# Files that one micro-batch reads at most, so that a first run over years of files takes many bounded steps.
+MAX_FILES = 1000
 # By default, files dated a week before the newest one are left out.
 ANY_AGE = "36500d"
 
 
-def feed_stream(spark: SparkSession, source_dir: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, source_dir: str, feed: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Stream the table that batch jobs read, ``<feed>.parquet``, whether it is one file or a folder of part files."""
-    reader = spark.readStream.schema(SCHEMAS[feed]).option("maxFileAge", ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[feed]).option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", max_files_per_trigger)
     # Spark streams a single file only through a pattern; this one matches the table's own name.
     return reader.parquet(f"{source_dir.rstrip('/')}/{feed}.parque[t]")
 
