@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from leadline.functions.calendar import utc_date
 from leadline.operators.graph import email_identity_components as _components
 from leadline.plans import approx as _approx
+from leadline.plans import corrections as _corr
 from leadline.plans import credit as _credit
 from leadline.plans import customers as _customers
 from leadline.plans import deliveries as _deliv
@@ -31,6 +32,7 @@ from leadline.plans import quality as _q
 from leadline.plans import reports as _rep
 from leadline.plans import versions as _versions
 from leadline.plans.layers import Layers, build_layers, checkpointed
+from leadline.plans.refresh import MART_TABLES
 from leadline.plans.refresh import daily_refresh as _daily_refresh
 from leadline.session import ensure_checkpoint_dir, new_run_id, shared_path
 from leadline.sources.publish import store_and_publish
@@ -124,13 +126,20 @@ def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, data_dir, "customer_mart", _layers(spark, data_dir).customer)
 
 
+def _store_marts(spark: SparkSession, data_dir: str, leads: DataFrame, conversions: DataFrame) -> Layers:
+    """Build the three marts and store each as the current version of its table."""
+    def persist(df: DataFrame, name: str) -> DataFrame:
+        return _store(spark, data_dir, name, df) if name in MART_TABLES else checkpointed(df, name)
+    layers = build_layers(leads, conversions, persist=persist)
+    for mart in ("lead_mart", "kpi", "customer"):
+        getattr(layers, mart)  # stored when first used
+    return layers
+
+
 def marts_from_csv(spark: SparkSession, leads_path: str, conversions_path: str) -> DataFrame:
     """Build and store the three marts from CSV exports of both source systems; returns the lead mart."""
-    layers = build_layers(csv_scan(spark, leads_path, LEADS_SOURCE_SCHEMA),
-                          csv_scan(spark, conversions_path, CONVERSIONS_SOURCE_SCHEMA), persist=checkpointed)
-    _store(spark, leads_path, "monthly_conversion_kpi", layers.kpi)
-    _store(spark, leads_path, "customer_mart", layers.customer)
-    return _store(spark, leads_path, "lead_conversion_mart", layers.lead_mart)
+    return _store_marts(spark, leads_path, csv_scan(spark, leads_path, LEADS_SOURCE_SCHEMA),
+                        csv_scan(spark, conversions_path, CONVERSIONS_SOURCE_SCHEMA)).lead_mart
 
 
 def csv_intake_with_rejects(spark: SparkSession, leads_path: str, conversions_path: str) -> DataFrame:
@@ -145,12 +154,22 @@ def csv_intake_with_rejects(spark: SparkSession, leads_path: str, conversions_pa
         accepted[feed] = records.where(F.col(RECORD).isNull()).drop(RECORD)
         rejected.append(records.where(F.col(RECORD).isNotNull()).select(
             F.lit(feed).alias("feed"), "source_file", reject_reason(schema).alias("reason"), RECORD))
-    layers = build_layers(accepted["leads"], accepted["conversions"], persist=checkpointed)
-    for name, mart in (("lead_conversion_mart", layers.lead_mart), ("monthly_conversion_kpi", layers.kpi), ("customer_mart", layers.customer)):
-        _store(spark, leads_path, name, mart)
+    _store_marts(spark, leads_path, accepted["leads"], accepted["conversions"])
     return _store(spark, leads_path, "rejected_records", rejected[0].unionByName(rejected[1]))
 
 
+def apply_corrected_export(spark: SparkSession, data_dir: str, corrected: DataFrame) -> DataFrame:
+    """Put corrected lead files in the place of the delivered ones in all marts; returns the KPI cells that changed.
+
+    ``corrected`` holds the rows of the corrected files under their old names.  The
+    stored raw layer keeps the rows of both.
+    """
+    raw = _store(spark, data_dir, "leads_with_revisions", _corr.add_revision(read_leads(spark, data_dir), corrected))
+    before = _resolved(spark, data_dir).kpi
+    after = _store_marts(spark, data_dir, _corr.latest_revisions(raw), read_conversions(spark, data_dir)).kpi
+    return _hist.changed_cells(before, after).drop("rate_before", "rate_after")
+
+
 def unique_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _q.check_unique_conversion_ids(_layers(spark, data_dir).dedup)
 
@@ -296,8 +315,11 @@ def check_attribution_laws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_id = new_run_id()
-    report = _q.quality_report(_layers(spark, data_dir, persist=checkpointed)).withColumn("run_id", F.lit(run_id))
+    run_id, rows = new_run_id(), _q.RowChecks()
+
+    def persist(df: DataFrame, name: str) -> DataFrame:
+        return persist_table(rows.watch(df, name), shared_path(spark, "checked-layers", run_id, name))
+    report = _q.quality_report(_layers(spark, data_dir, persist=persist), rows).withColumn("run_id", F.lit(run_id))
     root = shared_path(spark, "tables", STATE_LAYOUT, _state_key(data_dir))
     stored = store_and_publish(report, root, "quality_report", run_id)
     return stored.drop("run_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.plans.layers import build_layers
+from leadline.plans.lineage import CELL
 
 
 def as_of(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -40,25 +41,20 @@ def late_lead_reattribution(leads: DataFrame, conversions: DataFrame, cutoff: dt
 
 def kpi_restatement(leads: DataFrame, conversions: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """KPI cells whose counts changed between the state at ``cutoff`` and now (missing cells count as zero)."""
-    keys = ["lead_month", "vertical", "source"]
     before = build_layers(as_of(leads, cutoff), as_of(conversions, cutoff)).kpi
-    after = build_layers(leads, conversions).kpi
-    b = before.select(*keys, F.col("lead_count").alias("leads_before"),
-                      F.col("converted_lead_count").alias("converted_before"),
-                      F.col("conversion_count").alias("conversions_before"), F.col("conversion_rate").alias("rate_before"))
-    a = after.select(*[F.col(k).alias(f"__a_{k}") for k in keys], F.col("lead_count").alias("leads_after"),
-                     F.col("converted_lead_count").alias("converted_after"),
-                     F.col("conversion_count").alias("conversions_after"), F.col("conversion_rate").alias("rate_after"))
-    cond = None
-    for k in keys:
-        c = b[k].eqNullSafe(a[f"__a_{k}"])
-        cond = c if cond is None else cond & c
-    joined = b.join(a, cond, "full")
-    zero = F.lit(0).cast("long")
-    lb, la = F.coalesce("leads_before", zero), F.coalesce("leads_after", zero)
-    cb, ca = F.coalesce("converted_before", zero), F.coalesce("converted_after", zero)
-    vb, va = F.coalesce("conversions_before", zero), F.coalesce("conversions_after", zero)
-    out = joined.where((lb != la) | (cb != ca) | (vb != va))
-    return out.select(*[F.coalesce(F.col(k), F.col(f"__a_{k}")).alias(k) for k in keys],
-                      lb.alias("leads_before"), la.alias("leads_after"), cb.alias("converted_before"),
-                      ca.alias("converted_after"), "rate_before", "rate_after")
+    return changed_cells(before, build_layers(leads, conversions).kpi).drop("conversions_before", "conversions_after")
+
+
+def changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+    """KPI cells whose counts differ between two states, with both; a missing cell counts as zeros and has no rate."""
+    counts = {"leads": "lead_count", "converted": "converted_lead_count", "conversions": "conversion_count"}
+    sides = []
+    for side, kpi in (("before", before), ("after", after)):
+        other = "after" if side == "before" else "before"
+        none = [F.lit(0).cast("long").alias(f"{c}_{other}") for c in counts] + [F.lit(None).cast("double").alias(f"rate_{other}")]
+        sides.append(kpi.select(*CELL, *[F.col(name).alias(f"{c}_{side}") for c, name in counts.items()],
+                                F.col("conversion_rate").alias(f"rate_{side}"), *none))
+    columns = [f"{c}_{side}" for c in counts for side in ("before", "after")]
+    cells = sides[0].unionByName(sides[1]).groupBy(*CELL).agg(
+        *[F.sum(c).cast("long").alias(c) for c in columns], *[F.max(c).alias(c) for c in ("rate_before", "rate_after")])
+    return cells.where(" or ".join(f"{c}_before != {c}_after" for c in counts))

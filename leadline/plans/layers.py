@@ -1,10 +1,10 @@
 """All layers of one build, computed from the two raw tables.
 
 ``build_layers`` wires staging, resolution, attribution and the marts
-together.  An optional ``persist`` function is applied to the layers several
-later steps read (canonical leads, deduplicated contracts, attribution); a
-daily run passes one that writes them to shared storage so each is computed
-once and lineage is cut before the marts and checks.
+together.  An optional ``persist`` function is applied to canonical leads,
+deduplicated contracts, attribution and the marts; a daily run passes one that
+writes them to shared storage, so each is computed once and lineage is cut
+before the steps that read it.
 """
 
 from __future__ import annotations
@@ -57,15 +57,15 @@ class Layers:
 
     @cached_property
     def lead_mart(self) -> DataFrame:
-        return lead_conversion_mart(self.canonical, self.attribution, self._policy)
+        return self._persist(lead_conversion_mart(self.canonical, self.attribution, self._policy), "lead_conversion_mart")
 
     @cached_property
     def kpi(self) -> DataFrame:
-        return monthly_conversion_kpi(self.lead_mart, sort=False)
+        return self._persist(monthly_conversion_kpi(self.lead_mart, sort=False), "monthly_conversion_kpi")
 
     @cached_property
     def customer(self) -> DataFrame:
-        return customer_mart(self.canonical, self.dedup, self._policy)
+        return self._persist(customer_mart(self.canonical, self.dedup, self._policy), "customer_mart")
 
 
 def _keep(df: DataFrame, name: str) -> DataFrame:

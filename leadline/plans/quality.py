@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leadline.functions.status import DEFAULT_POLICY, StatusPolicy
@@ -159,57 +159,76 @@ def check_attribution_laws(attribution: DataFrame, canonical: DataFrame) -> Data
     return joined.select("conversion_id", F.explode(violations).alias("violation"))
 
 
-def _count(df: DataFrame, name: str, severity: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), "violations")
+def row_checks(policy: StatusPolicy = DEFAULT_POLICY) -> dict[str, list[tuple[str, str, Column]]]:
+    """Per stored layer: (check, severity, whether a row fails it)."""
+    rate = F.col("conversion_rate")
+    checks = {
+        "dedupe_conversions": [
+            ("status_accepted", WARNING, ~policy.is_accepted("status")),
+            ("signed_date_parsed", WARNING, F.col("signed_date_raw").isNotNull() & F.col("signed_date").isNull()),
+            ("premium_parsed", WARNING, F.col("premium_raw").isNotNull() & F.col("premium").isNull()),
+            ("negative_premium", WARNING, F.col("premium") < 0)],
+        "attribute_conversions": [("match_pairs", CRITICAL, ~_known_pair())],
+        "monthly_conversion_kpi": [("rate_range", CRITICAL, rate.isNull() | (rate < 0) | (rate > 1))],
+    }
+    for mart, counts in MART_COUNT_COLUMNS.items():
+        negative = reduce(Column.__or__, [F.col(c) < 0 for c in counts])
+        checks.setdefault(mart, []).append(("nonnegative_counts", CRITICAL, negative))
+    return checks
+
+
+class RowChecks:
+    """Counts the rows that fail a layer's checks while the layer is written, so that none is read again for it.
+
+    Only rows on their way to storage are counted: a lost executor makes
+    Spark repeat earlier steps, but every stored row counts once.
+    """
+
+    def __init__(self, policy: StatusPolicy = DEFAULT_POLICY):
+        self._checks, self._watched = row_checks(policy), {}
+
+    def watch(self, layer: DataFrame, name: str) -> DataFrame:
+        """``layer`` for writing; it must be written once, before ``violations`` is asked for."""
+        checks = self._checks.get(name)
+        if not checks:
+            return layer
+        self._watched[name] = Observation()
+        return layer.observe(self._watched[name], *[F.count_if(fails).alias(check) for check, _, fails in checks])
+
+    def violations(self) -> list[tuple[str, str, int]]:
+        """(check, severity, failing rows) over all layers written so far."""
+        found = {}
+        for name, observation in self._watched.items():
+            for check, severity, _ in self._checks[name]:
+                found[check, severity] = found.get((check, severity), 0) + observation.get[check]
+        return [(*check, rows) for check, rows in found.items()]
+
+
+def _staged_violations(staged: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    counts = staged.agg(*[F.count_if(fails).alias(check) for check, fails in checks.items()])
+    return counts.unpivot([], list(checks), "check_name", "violations").select("check_name", F.lit(WARNING).alias("severity"), "violations")
 
 
 def _grain_violations(df: DataFrame, keys: list[str], name: str, ignore_null: bool = False) -> DataFrame:
+    """Key values held by more than one row."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     if ignore_null:
-        per_key = per_key.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    return _count(per_key, name, CRITICAL)
-
-
-def layer_checks(layers: Layers, policy: StatusPolicy = DEFAULT_POLICY) -> list[DataFrame]:
-    """Checks of the staging and intermediate layers, one single-row count each."""
-    sl, sc, dd, at = layers.staged_leads, layers.staged_conversions, layers.dedup, layers.attribution
-    return [
-        _count(dd.where(~policy.is_accepted("status")), "status_accepted", WARNING),
-        _count(sl.where(F.col("created_at_raw").isNotNull() & F.col("created_date").isNull()), "created_date_parsed", WARNING),
-        _count(dd.where(F.col("signed_date_raw").isNotNull() & F.col("signed_date").isNull()), "signed_date_parsed", WARNING),
-        _count(dd.where(F.col("premium_raw").isNotNull() & F.col("premium").isNull()), "premium_parsed", WARNING),
-        _count(sl.where(F.col("lead_id").isNull()), "lead_id_present", WARNING),
-        _count(sc.where(F.col("conversion_id").isNull()), "conversion_id_present", WARNING),
-        _count(dd.where(F.col("premium") < 0), "negative_premium", WARNING),
-        _grain_violations(dd, ["conversion_id"], "conversion_id_unique"),
-        _grain_violations(layers.canonical, ["lead_id"], "lead_id_unique"),
-        _grain_violations(at, ["conversion_id"], "attribution_grain"),
-        _count(at.where(~_known_pair()), "match_pairs", CRITICAL),
-    ]
-
-
-def mart_checks(lead_mart: DataFrame, kpi: DataFrame, customer: DataFrame) -> list[DataFrame]:
-    """Checks of the three marts, one single-row count each."""
-    negative_counts = reduce(lambda a, b: a.unionByName(b), [
-        df.where(reduce(lambda x, y: x | y, [F.col(c) < 0 for c in cols])).select(F.lit(1).alias("bad"))
-        for df, cols in [(lead_mart, MART_COUNT_COLUMNS["lead_conversion_mart"]),
-                         (kpi, MART_COUNT_COLUMNS["monthly_conversion_kpi"]),
-                         (customer, MART_COUNT_COLUMNS["customer_mart"])]])
-    rate = F.col("conversion_rate")
-    return [
-        _grain_violations(kpi, ["lead_month", "vertical", "source"], "kpi_grain"),
-        _grain_violations(customer, ["customer_id"], "customer_grain", ignore_null=True),
-        _count(negative_counts, "nonnegative_counts", CRITICAL),
-        _count(kpi.where(rate.isNull() | (rate < 0) | (rate > 1)), "rate_range", CRITICAL),
-    ]
-
-
-def with_passed(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("passed", F.col("violations") == 0)
-
-
-def quality_report(layers: Layers, policy: StatusPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Violation count per check with its severity and whether it passed."""
-    checks = layer_checks(layers, policy) + mart_checks(layers.lead_mart, layers.kpi, layers.customer)
-    return with_passed(_union(checks))
+        per_key = per_key.dropna(subset=keys)
+    return per_key.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), F.lit(CRITICAL).alias("severity"), "violations")
+
+
+def quality_report(layers: Layers, rows: RowChecks) -> DataFrame:
+    """Violation count per check with its severity and whether it passed.
+
+    ``layers`` must store each layer through ``rows.watch``.  What is left to
+    read are two columns of the raw tables and the keys of each layer.
+    """
+    grains = [(layers.dedup, ["conversion_id"], "conversion_id_unique"), (layers.canonical, ["lead_id"], "lead_id_unique"),
+              (layers.attribution, ["conversion_id"], "attribution_grain"), (layers.kpi, GRAIN_KEYS["monthly_conversion_kpi"], "kpi_grain"),
+              (layers.customer, ["customer_id"], "customer_grain", True)]
+    unparsed = F.col("created_at_raw").isNotNull() & F.col("created_date").isNull()
+    counts = [_staged_violations(layers.staged_leads, {"created_date_parsed": unparsed, "lead_id_present": F.col("lead_id").isNull()}),
+              _staged_violations(layers.staged_conversions, {"conversion_id_present": F.col("conversion_id").isNull()})]
+    counts += [_grain_violations(*grain) for grain in grains]
+    counted = layers.kpi.sparkSession.createDataFrame(rows.violations(), "check_name string, severity string, violations long")
+    return _union([counted, *counts]).withColumn("passed", F.col("violations") == 0)

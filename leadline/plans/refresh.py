@@ -3,13 +3,12 @@
 Order of work:
 
 1. Read both raw inputs with their fixed schemas.
-2. Resolve canonical leads and deduplicated contracts and write each once to
-   the run's folder (lineage is cut there; a lost executor re-reads files).
-3. Attribute contracts and write the attribution once.
-4. Run the staging and intermediate checks.
-5. Build the three marts into the run's own folders.
-6. Run the mart checks; store the full quality report with the run id.
-7. Publish (append the marker that moves readers to this run) only when no
+2. Resolve canonical leads and deduplicated contracts, attribute the contracts
+   and build the three marts.  Each is written once to the run's own folder
+   (lineage is cut there; a lost executor re-reads files), and rows that fail a
+   check are counted as they are written.
+3. Check the keys of every layer; store the full quality report with the run id.
+4. Publish (append the marker that moves readers to this run) only when no
    critical check failed; otherwise readers keep the previous run's marts.
 
 A stopped run never publishes, and every run writes to fresh folders, so a
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.plans.layers import Layers, build_layers
-from leadline.plans.quality import CRITICAL, check_attribution_laws, layer_checks, mart_checks, with_passed
+from leadline.plans.quality import CRITICAL, RowChecks, check_attribution_laws, quality_report
 from leadline.sources.publish import publish, record_run, run_path
 from leadline.sources.sinks import persist_table
 
@@ -42,32 +41,15 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame,
     """
     record_run(spark, root, run_id)
 
+    checks = RowChecks()
+
     def persist(df: DataFrame, name: str) -> DataFrame:
-        return persist_table(df, run_path(root, run_id, f"_work/{name}"))
+        return persist_table(checks.watch(df, name), run_path(root, run_id, name if name in MART_TABLES else f"_work/{name}"))
 
     layers: Layers = build_layers(leads, conversions, persist=persist)
-
-    def store_report(checks: list[DataFrame], part: str) -> DataFrame:
-        path = run_path(root, run_id, f"_quality_report/{part}")
-        report = with_passed(reduce(lambda a, b: a.unionByName(b), checks)).withColumn("run_id", F.lit(run_id))
-        report.coalesce(1).write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    layer_report = store_report(layer_checks(layers), "layers")
-
-    marts = {"lead_conversion_mart": layers.lead_mart, "monthly_conversion_kpi": layers.kpi,
-             "customer_mart": layers.customer}
-    written = {}
-    for name, df in marts.items():
-        path = run_path(root, run_id, name)
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
-
-    mart_report = store_report(mart_checks(written["lead_conversion_mart"], written["monthly_conversion_kpi"],
-                                           written["customer_mart"]), "marts")
-    critical_failures = (layer_report.unionByName(mart_report)
-                         .where((F.col("severity") == CRITICAL) & ~F.col("passed")).limit(1).count())
-    ok = critical_failures == 0
+    report_path = run_path(root, run_id, "_quality_report")
+    quality_report(layers, checks).withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("errorifexists").parquet(report_path)
+    ok = spark.read.parquet(report_path).where((F.col("severity") == CRITICAL) & ~F.col("passed")).isEmpty()
     if ok and blocking_files is not None:
         ok = blocking_files.isEmpty()
     if ok and check_laws:
@@ -77,9 +59,7 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame,
     if ok:
         publish(spark, root, run_id, list(MART_TABLES))
 
-    counts = [written[name].agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name in MART_TABLES]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result.withColumn("published", F.lit(ok))
+    written = {"lead_conversion_mart": layers.lead_mart, "monthly_conversion_kpi": layers.kpi, "customer_mart": layers.customer}
+    return reduce(DataFrame.unionByName, [
+        written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count", F.lit(ok).alias("published"))
+        for name in MART_TABLES])

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
-from leadline.plans.quality import (check_allowed_pairs, check_attribution_laws, check_grains, check_range,
+from leadline.plans.quality import (RowChecks, check_allowed_pairs, check_attribution_laws, check_grains, check_range,
                                     check_unique_conversion_ids)
+from leadline.session import new_run_id, shared_path
+from leadline.sources.sinks import persist_table
 
 D = dt.date
 
@@ -44,3 +46,18 @@ def test_broken_attribution_laws(spark):
     ], "conversion_id long, lead_id long, email_normalized string, signed_date date, matched_lead_id long, "
        "match_method string, days_to_conversion long")
     assert {r.conversion_id for r in check_attribution_laws(rows, leads).collect()} == {11, 12, 13}
+
+
+def test_rows_are_counted_as_they_are_written(spark):
+    checks = RowChecks()
+
+    def store(rows, schema, name):
+        persist_table(checks.watch(spark.createDataFrame(rows, schema).repartition(3), name), shared_path(spark, "test-checks", new_run_id()))
+
+    # Only method and quality count for match_pairs, not the lead or the lag.
+    store([("lead_id", "high"), ("lead_id", "medium"), ("unmatched", "none"), ("none", "unmatched"), (None, None), ("email_temporal", "medium")],
+          "match_method string, match_quality string", "attribute_conversions")
+    store([(1, 0, -1, 0.5), (-1, -1, 0, 1.5), (1, 1, 1, None), (1, 1, 1, 1.0)],
+          "lead_count long, converted_lead_count long, conversion_count long, conversion_rate double", "monthly_conversion_kpi")
+    store([(0, 0, -1), (0, 0, 0)], "conversion_count long, active_contract_count long, pending_contract_count long", "lead_conversion_mart")
+    assert sorted(checks.violations()) == [("match_pairs", "critical", 3), ("nonnegative_counts", "critical", 3), ("rate_range", "critical", 2)]
