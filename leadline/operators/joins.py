@@ -34,26 +34,6 @@ def validated_key_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key:
     return facts.join(dim, cond, how)
 
 
-def anti_join(left: DataFrame, right: DataFrame, on, **_) -> DataFrame:
-    """Left rows with no match on ``on``; left rows with a NULL key are kept."""
-    return left.join(right, on, "left_anti")
-
-
-def left_enrich(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Left equi-join keeping unmatched left rows."""
-    return left.join(right, on, "left")
-
-
-def full_outer_merge(left: DataFrame, right: DataFrame, left_key: str, right_key: str, out_key: str) -> DataFrame:
-    """Full outer equi-join of two per-key summaries with a coalesced key.
-
-    Not NULL-safe on purpose: a NULL key on each side stays a row of its own.
-    """
-    joined = left.join(right, left[left_key] == right[right_key], "full")
-    return joined.withColumn(out_key, F.coalesce(left[left_key], right[right_key])) \
-                 .drop(left[left_key]).drop(right[right_key])
-
-
 def mark_exists(left: DataFrame, right: DataFrame, left_col: Column | str, right_col: str, flag: str) -> DataFrame:
     """Add a boolean ``flag``: does the left value occur among ``right_col``'s non-NULL values.
 

@@ -1,5 +1,6 @@
 """Incremental maintenance over several batches equals the batch build, and a replayed batch is skipped."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from leadline.plans.layers import build_layers
 from leadline.plans.marts import monthly_conversion_kpi
 from leadline.sources.raw import read_conversions, read_leads
+from leadline.sources.schemas import CONVERSIONS_SCHEMA, LEADS_SCHEMA
 from leadline.streaming.incremental import IncrementalModel
 from tests.helpers import _close, normalized_rows
 
@@ -70,3 +72,20 @@ def test_customer_mart(maintained):
 def test_deduplicated_contracts(maintained):
     model, layers = maintained
     _same(model.dedup(layers.staged_conversions.columns), layers.dedup)
+
+
+def test_a_late_lead_moves_only_contracts_signed_since(spark):
+    """Made-up rows that share a placeholder email: a new lead leaves contracts signed before it alone."""
+    loaded = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    leads = spark.createDataFrame([(i, "none@x.org", "car", "web", f"2024-01-{day:02}", None, "f", loaded) for i, day in ((1, 1), (2, 25))],
+                                  LEADS_SCHEMA)
+    contracts = spark.createDataFrame([(i, None, "none@x.org", "5", f"2024-01-{i:02}", "active", "f", loaded) for i in range(1, 31)],
+                                      CONVERSIONS_SCHEMA)
+    root = tempfile.mkdtemp(prefix="leadline-incremental-")
+    model = IncrementalModel(spark, root)
+    model.init_tables(leads, contracts)
+    model.apply(leads.where("lead_id = 1"), contracts, 0)
+    model.apply(leads.where("lead_id = 2"), contracts.limit(0), 1)
+    moved = spark.read.parquet(f"{root}/attribution/data/batch=1")
+    assert sorted(r.conversion_id for r in moved.collect()) == list(range(25, 31))
+    _same(model.attribution(), build_layers(leads, contracts).attribution)
