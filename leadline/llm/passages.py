@@ -37,8 +37,8 @@ ANCHOR_WORDS = 6
 SHARD_BYTES = 8 << 20
 
 # Entries travel packed, one row per shard and batch.
-_ANCHORS = {"ids": np.int64, "anchors": np.uint64, "sure": bool}
-_SEGMENTS = {"ids": np.int64, "places": np.int32, "lengths": np.int32, "sure": bool, "words": np.uint32}
+_ANCHORS = {"keys": np.int64, "anchors": np.uint64, "sure": bool}
+_SEGMENTS = {"ids": np.int64, "keys": np.int64, "places": np.int32, "lengths": np.int32, "sure": bool, "words": np.uint32}
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13,
@@ -49,21 +49,24 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     of ``window`` words that covers it also stands in a document with a smaller
     id; the words that stay are joined by single spaces.  NULL texts have no
     words and become empty.  Ids are whole numbers; rows without one keep their
-    words.  Rows that repeat an id are taken for copies of one document.
+    words.  Rows that repeat an id are judged each by its own text, and lose no
+    words to one another.
     """
     if window <= ANCHOR_WORDS:
         raise ValueError(f"window must exceed {ANCHOR_WORDS} words")
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    doc_id = F.col(id_col).cast("bigint")
+    # Ids may repeat, so results find their way back by id and text.
+    rows = docs.select(F.xxhash64(doc_id, text_col).alias("key"), F.col(text_col).alias("text"), doc_id.alias("id"))
     shards = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes) + 8
 
     shared = rows.where(F.col("id").isNotNull()).mapInArrow(_anchors(window, shards), _schema(_ANCHORS)) \
-                 .groupBy("shard").applyInArrow(_shared_anchors, "id long, anchor long")
-    shared = shared.groupBy("id").agg(F.collect_list("anchor").alias("found"))
+                 .groupBy("shard").applyInArrow(_shared_anchors, "key long, anchor long")
+    shared = shared.groupBy("key").agg(F.collect_list("anchor").alias("found"))
     # Both joins read the same shuffled texts.
-    segments = rows.join(shared, "id", "left").mapInArrow(_segments(window, shards), _schema(_SEGMENTS))
-    spans = segments.groupBy("shard").applyInArrow(_repeated(window), "id long, start int, end int")
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    kept = rows.join(spans, "id", "left").mapInArrow(_cut, "id long, text string, n_words long, n_removed long")
+    segments = rows.join(shared, "key", "left").mapInArrow(_segments(window, shards), _schema(_SEGMENTS))
+    spans = segments.groupBy("shard").applyInArrow(_repeated(window), "key long, start int, end int")
+    spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    kept = rows.join(spans, "key", "left").mapInArrow(_cut, "id long, text string, n_words long, n_removed long")
     return kept.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "n_words", "n_removed")
 
 
@@ -115,67 +118,69 @@ def _anchors(window: int, shards: int):
     """A map over documents to their anchors, one row per shard and batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            keys, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             names = batch.column(0).to_numpy()
             for block in W.split(batch.column(1), W.NON_SPACE):
                 starts, _, anchor = _runs(block, window)
-                ids.append(names[block.first_row + np.searchsorted(block.bounds, starts, side="right") - 1])
+                keys.append(names[block.first_row + np.searchsorted(block.bounds, starts, side="right") - 1])
                 anchors.append(anchor)
-            ids, anchors = np.concatenate(ids), np.concatenate(anchors)
-            order = np.lexsort((ids, anchors))
-            ids, anchors = ids[order], anchors[order]
-            new_anchor = np.concatenate([[True], anchors[1:] != anchors[:-1]])[:len(ids)]
-            new = new_anchor | np.concatenate([[True], ids[1:] != ids[:-1]])[:len(ids)]
-            ids, anchors, new_anchor = ids[new], anchors[new], new_anchor[new]
+            keys, anchors = np.concatenate(keys), np.concatenate(anchors)
+            order = np.lexsort((keys, anchors))
+            keys, anchors = keys[order], anchors[order]
+            new_anchor = np.concatenate([[True], anchors[1:] != anchors[:-1]])[:len(keys)]
+            new = new_anchor | np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+            keys, anchors, new_anchor = keys[new], anchors[new], new_anchor[new]
             # An anchor of several documents of the batch is shared for certain; its first document still tells the others.
-            alone = new_anchor & np.append(new_anchor[1:], True)[:len(ids)]
-            shard = np.where(new_anchor, anchors, W.mix(ids.view(np.uint64))) % np.uint64(shards)
-            yield _packed(shard, _ANCHORS, [ids, anchors, ~alone])
+            alone = new_anchor & np.append(new_anchor[1:], True)[:len(keys)]
+            shard = np.where(new_anchor, anchors, W.mix(keys.view(np.uint64))) % np.uint64(shards)
+            yield _packed(shard, _ANCHORS, [keys, anchors, ~alone])
     return run
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """The anchors of a shard that stand in several documents, for each of these documents."""
-    ids, anchors, sure = _unpacked(table, _ANCHORS)
+    keys, anchors, sure = _unpacked(table, _ANCHORS)
     names, place = np.unique(anchors, return_inverse=True)
     smallest, largest = np.full(len(names), np.iinfo(np.int64).max), np.full(len(names), np.iinfo(np.int64).min)
-    np.minimum.at(smallest, place, ids)
-    np.maximum.at(largest, place, ids)
+    np.minimum.at(smallest, place, keys)
+    np.maximum.at(largest, place, keys)
     known = np.zeros(len(names), bool)
     known[place[sure]] = True
     shared = known[place] | (smallest < largest)[place]
-    return pa.table({"id": ids[shared], "anchor": anchors[shared].view(np.int64)})
+    return pa.table({"key": keys[shared], "anchor": anchors[shared].view(np.int64)})
 
 
 def _segments(window: int, shards: int):
     """A map over documents and their shared anchors to the segments of these anchors, one row per shard and batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch.column(2)
+            found = batch.column(3)
             if found.null_count == len(found):
                 continue
             known = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy().view(np.uint64)
             known = np.unique(_joint(*known))
-            names = batch.column(0).fill_null(0).to_numpy()
+            row_keys, row_ids = batch.column(0).to_numpy(), batch.column(2).fill_null(0).to_numpy()
             parts = []
             for block in W.split(batch.column(1), W.NON_SPACE):
                 starts, ends, anchors = _runs(block, window)
                 row = np.searchsorted(block.bounds, starts, side="right") - 1
                 here = np.isin(_joint(row + block.first_row, anchors), known)
                 starts, ends, anchors, row = starts[here], ends[here], anchors[here], row[here]
-                lengths = ends - starts
+                lengths, places = ends - starts, starts - block.bounds[row]
                 within = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                parts.append((names[row + block.first_row], anchors, W.sequence_hashes(block.hashes, starts, ends),
-                              starts - block.bounds[row], lengths, (block.hashes[within] >> np.uint64(32)).astype(np.uint32)))
-            ids, anchors, content, places, lengths, words = (np.concatenate(x) for x in zip(*parts))
+                row += block.first_row
+                parts.append((row_ids[row], row_keys[row], anchors, W.sequence_hashes(block.hashes, starts, ends),
+                              places, lengths, (block.hashes[within] >> np.uint64(32)).astype(np.uint32)))
+            ids, keys, anchors, content, places, lengths, words = (np.concatenate(x) for x in zip(*parts))
             # Of equal segments those of the smallest id go on; the others are repeated for certain.
             order = np.lexsort((ids, content))
             new = np.concatenate([[True], content[order][1:] != content[order][:-1]])[:len(ids)]
             smallest = np.empty(len(ids), np.int64)
             smallest[order] = ids[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(ids) else ids
             sure = ids > smallest
-            shard = np.where(sure, W.mix(ids.view(np.uint64)), anchors) % np.uint64(shards)
-            yield _packed(shard, _SEGMENTS, [ids, places, lengths, sure, words[np.repeat(~sure, lengths)]], np.where(sure, 0, lengths))
+            shard = np.where(sure, W.mix(keys.view(np.uint64)), anchors) % np.uint64(shards)
+            yield _packed(shard, _SEGMENTS, [ids, keys, places, lengths, sure, words[np.repeat(~sure, lengths)]],
+                          np.where(sure, 0, lengths))
     return run
 
 
@@ -186,9 +191,9 @@ def _joint(rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 def _repeated(window: int):
     """A function from the segments of a shard to the spans of words that a smaller id holds too."""
     def run(table: pa.Table) -> pa.Table:
-        ids, places, lengths, sure, words = _unpacked(table, _SEGMENTS)
-        spans = [(ids[sure], places[sure], places[sure] + lengths[sure])]
-        ids, places, lengths = ids[~sure], places[~sure], lengths[~sure].astype(np.int64)
+        ids, keys, places, lengths, sure, words = _unpacked(table, _SEGMENTS)
+        spans = [(keys[sure], places[sure], places[sure] + lengths[sure])]
+        ids, keys, places, lengths = ids[~sure], keys[~sure], places[~sure], lengths[~sure].astype(np.int64)
         if len(ids):
             number = np.unique(words, return_inverse=True)[1]
             ends = np.cumsum(lengths + 1) - 1
@@ -204,16 +209,16 @@ def _repeated(window: int):
                 new = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (owner[at[1:]] != owner[at[:-1]])])
                 begin, end = at[new], at[np.append(np.flatnonzero(new)[1:], len(at)) - 1] + window
                 own = owner[begin]
-                spans.append((ids[own], places[own] + begin - starts[own], places[own] + end - starts[own]))
-        ids, begin, end = (np.concatenate(x) for x in zip(*spans))
-        return pa.table({"id": ids, "start": pa.array(begin, pa.int32()), "end": pa.array(end, pa.int32())})
+                spans.append((keys[own], places[own] + begin - starts[own], places[own] + end - starts[own]))
+        keys, begin, end = (np.concatenate(x) for x in zip(*spans))
+        return pa.table({"key": keys, "start": pa.array(begin, pa.int32()), "end": pa.array(end, pa.int32())})
     return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with their spans to documents without these words."""
     for batch in batches:
-        found = batch.column(2)
+        found = batch.column(3)
         row, spans = pc.list_parent_indices(found).to_numpy(), found.flatten()
         begin, end = (spans.field(name).to_numpy().astype(np.int64) for name in ("start", "end"))
         texts, counts, removed = [], [], []
@@ -231,5 +236,5 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append(np.diff(block.bounds))
             removed.append(np.diff(np.concatenate([[0], np.cumsum(~keep)])[block.bounds]))
         if texts:
-            yield pa.record_batch([batch.column(0), pa.concat_arrays(texts), pa.array(np.concatenate(counts)),
+            yield pa.record_batch([batch.column(2), pa.concat_arrays(texts), pa.array(np.concatenate(counts)),
                                    pa.array(np.concatenate(removed))], ["id", "text", "n_words", "n_removed"])

@@ -47,6 +47,14 @@ def test_rows_without_id_and_empty_tables(spark):
     assert drop_repeated_passages(rows.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_are_judged_apart(spark):
+    shared, own, other = (" ".join(f"{name}{i}" for i in range(40)) for name in ("shared", "own", "other"))
+    texts = [(1, shared), (2, own), (2, shared), (2, shared), (2, other + " " + own), (3, own)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    found = sorted((r.doc_id, r.n_removed, r.text) for r in drop_repeated_passages(rows).collect())
+    assert found == [(1, 0, shared), (2, 0, other + " " + own), (2, 0, own), (2, 40, ""), (2, 40, ""), (3, 40, "")]
+
+
 def test_index_finds_exactly_the_windows_it_holds():
     rng = np.random.default_rng(3)
     for size in (2, 3, 4, 5, 9):
