@@ -8,7 +8,8 @@ is then looked up by binary search, one more word at a time, until its range
 runs empty or the match counts, and matches are followed to their full length.
 
 Documents are read where they lie and never shuffled.  The test set travels to
-them in blocks of bounded size, one pass of the same job for each.
+them in blocks of bounded size, one pass for each; what a pass found is stored
+before the next one starts.
 """
 
 from __future__ import annotations
@@ -46,7 +47,9 @@ def verbatim_matches(docs: DataFrame, tests: DataFrame, window: int = 10, text_c
     out = docs.withColumns({"n_words": F.lit(0).cast("bigint"), "matches": F.array().cast(SPANS)})
     items = tests.select(F.col(item_col).cast("string"), F.col(item_text_col))
     schema = out.schema
-    for block in _blocks(items.toLocalIterator(), block_bytes):
+    for number, block in enumerate(_blocks(items.toLocalIterator(), block_bytes)):
+        if number:  # one pass at a time holds its test items in memory
+            out = out.checkpoint()
         out = out.mapInArrow(_search(_Suffixes.of(block, window), out.columns.index(text_col), len(docs.columns)), schema)
     return out
 
