@@ -26,6 +26,7 @@ from leadline.plans import credit as _credit
 from leadline.plans import customers as _customers
 from leadline.plans import deliveries as _deliv
 from leadline.plans import history as _hist
+from leadline.plans import identities as _ids
 from leadline.plans import lineage as _lineage
 from leadline.plans import profiling as _prof
 from leadline.plans import quality as _q
@@ -47,6 +48,8 @@ from leadline.streaming import runners as _streams
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 # Default lateness threshold, in days, of the late-arrival monitor.
 DEFAULT_LATE_DAYS = 30
+# Addresses that many customers give; they say nothing about who someone is.
+SHARED_ADDRESSES = ("no.email@example.com", "")
 # Layout version of stored tables and streaming state; a new layout starts
 # from fresh state instead of misreading the old one.
 STATE_LAYOUT = "v2"
@@ -489,6 +492,12 @@ def email_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _components(read_leads(spark, data_dir))
 
 
+def durable_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    ids = _ids.durable_customer_ids(read_leads(spark, data_dir), read_conversions(spark, data_dir), SHARED_ADDRESSES)
+    return _store(spark, data_dir, "durable_customer_ids", ids)
+
+
 # -- streaming and incremental maintenance ------------------------------------------
 
 def _stream_root(spark: SparkSession, kind: str, data_dir: str) -> str:
