@@ -10,9 +10,10 @@ How many entries are enough depends on the data.  It is measured when the
 index is fitted: sample vectors are searched for among the sample, and the
 share of entries is taken that finds the wanted share of true neighbours.
 
-Entries are spread over the cluster by cell, large cells in parts.  Queries
-travel to them in blocks of bounded size, and each task returns its best
-entries per query.
+Entries and queries meet in a join on the cell.  Entries travel packed, one row
+for some thousand of a cell; queries travel packed too, one row for those of a
+batch that visit the cell.  Each task thus holds a few packs at a time, however
+many entries, queries and cells there are.
 """
 
 from __future__ import annotations
@@ -30,10 +31,11 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 20_000
 TEST_QUERIES = 400
 MOST_CENTROIDS = 256
-ENTRIES_PER_CELL = 25
-QUERY_BLOCK = 4096
+ENTRIES_PER_CELL = 1024
 CELL_PART = 4096
-CHUNK = 2048
+QUERY_PACK = 1024
+PACKED_BYTES = 16 << 20
+FOUND_ROWS = 1 << 20
 # Sums of products may differ by this much with the order of addition.
 ROUNDING = 1e-12
 
@@ -57,7 +59,7 @@ class MultiIndex:
             return index
         nearest = np.argpartition(-scores, k - 1, axis=1)[:, :k]
         # Entries in cells no farther than a neighbour's cell have to be visited to find it.
-        distance = np.take_along_axis(index.cell_distances(queries), index.cells(sample)[None, :], 1)
+        distance = index.distances(queries, index.cells(sample))
         order = np.sort(distance, axis=1)
         needed = [np.searchsorted(order[q], distance[q, nearest[q]], side="right") for q in range(len(queries))]
         index.share = float(np.quantile(np.concatenate(needed), recall) / len(sample))
@@ -71,24 +73,26 @@ class MultiIndex:
         first, second = (d.argmin(1) for d in self._distances(vectors))
         return first * len(self.halves[1]) + second
 
-    def cell_distances(self, vectors: np.ndarray) -> np.ndarray:
+    def distances(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Summed distance of every vector to both centroids of every cell."""
         first, second = self._distances(vectors)
-        return (first[:, :, None] + second[:, None, :]).reshape(len(vectors), -1)
+        return first[:, cells // second.shape[1]] + second[:, cells % second.shape[1]]
 
-    def radius(self, vector: np.ndarray, sizes: np.ndarray, wanted: int) -> float:
-        """Summed distance of the last cell that has to be visited to see the wanted number of entries."""
+    def visited(self, vector: np.ndarray, sizes: np.ndarray, wanted: int) -> list[int]:
+        """The nearest cells, by summed distance, that hold the wanted number of entries together."""
         first, second = (d[0] for d in self._distances(vector[None, :]))
         by_first, by_second = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-        heap, seen, distance = [(first[by_first[0]] + second[by_second[0]], 0, 0)], 0, 0.0
+        heap, seen, cells = [(first[by_first[0]] + second[by_second[0]], 0, 0)], 0, []
         while heap and seen < wanted:
-            distance, i, j = heapq.heappop(heap)
-            seen += sizes[by_first[i] * len(second) + by_second[j]]
+            _, i, j = heapq.heappop(heap)
+            cells.append(int(by_first[i] * len(second) + by_second[j]))
+            seen += sizes[cells[-1]]
             # Each pair is reached once: along the second half, or, at its start, along the first.
             if j + 1 < len(second):
                 heapq.heappush(heap, (first[by_first[i]] + second[by_second[j + 1]], i, j + 1))
             if j == 0 and i + 1 < len(first):
                 heapq.heappush(heap, (first[by_first[i + 1]] + second[by_second[0]], i + 1, 0))
-        return float(distance)
+        return cells
 
 
 def _square_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -126,7 +130,8 @@ def usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     def finite(x):
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
-    rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(
+    exact = "float" if rows.schema[vector_col].dataType.simpleString() == "array<float>" else "double"
+    rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast(f"array<{exact}>").alias("vector")).where(
         F.col("id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
     lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"))
     usual = lengths.agg(F.max(F.struct("n", "length"))["length"]).first()[0]
@@ -137,7 +142,7 @@ def nearest(rows: DataFrame, is_query, neighbours: int = 5, recall: float = 0.95
             vector_col: str = "embedding", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """(query_id, rank, id, score): for each query row its nearest other rows by cosine, ties to the smaller id.
 
-    ``is_query`` is a condition on the id column ``id``.  The index is fitted on
+    Ids are whole numbers; ``is_query`` is a condition on them, as column ``id``.  The index is fitted on
     at most ``sample_rows`` rows and holds all of them; ``recall`` is the share
     of true neighbours to be found in the sample.  Rows without a usable vector
     are neither queries nor neighbours.  Rows that repeat an id count as one
@@ -146,8 +151,9 @@ def nearest(rows: DataFrame, is_query, neighbours: int = 5, recall: float = 0.95
     spark = rows.sparkSession
     entries = usable(rows, id_col, vector_col)
     count = entries.count()
-    kind = entries.schema["id"].dataType.simpleString()
-    schema = f"query_id {kind}, id {kind}, score double"
+    schema = "query_id long, id long, score double"
+    element = entries.schema["vector"].dataType.simpleString()
+    kind = np.float32 if element == "array<float>" else np.float64
     centroids = int(min(MOST_CENTROIDS, np.ceil(np.sqrt(count / ENTRIES_PER_CELL)) + 1))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,39 +173,22 @@ def nearest(rows: DataFrame, is_query, neighbours: int = 5, recall: float = 0.95
             cells = index.cells(_unit(_matrix(batch.column(1)))) if len(batch) else np.zeros(0, np.int64)
             yield pa.record_batch([*batch.columns, pa.array(cells, pa.int64())], ["id", "vector", "cell"])
 
-    element = entries.schema["vector"].dataType.simpleString()
-    placed = entries.mapInArrow(place, f"id {kind}, vector {element}, cell long").checkpoint()
+    placed = entries.mapInArrow(place, f"id long, vector {element}, cell long").checkpoint()
     cells = placed.groupBy("cell").agg(F.count("cell").alias("n")).collect()  # at most MOST_CENTROIDS squared
     sizes = np.zeros(len(index.halves[0]) * len(index.halves[1]), np.int64)
     for cell, n in cells:
         sizes[cell] = n
     wanted = int(np.ceil(index.share * count)) + neighbours
 
-    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            radii = [index.radius(v, sizes, wanted) for v in _unit(_matrix(batch.column(1)))] if len(batch) else []
-            yield pa.record_batch([*batch.columns, pa.array(radii, pa.float64())], ["id", "vector", "radius"])
-
-    queries = placed.where(is_query).groupBy("id").agg(F.min("vector").alias("vector")).mapInArrow(
-        reach, f"id {kind}, vector {element}, radius double")
-    parts = spark.createDataFrame([(cell, n // CELL_PART + 1) for cell, n in cells], "cell long, parts long")
-    lists = (placed.join(F.broadcast(parts), "cell").select("id", "vector", "cell", F.pmod(F.xxhash64("id"), "parts").alias("part"))
-                   .repartition("cell", "part").sortWithinPartitions("cell"))
-    found = spark.createDataFrame([], schema)
-    for block in _blocks(queries):
-        found = found.unionByName(lists.mapInArrow(_search(index, block, neighbours), schema))
-    return _ranked(found, neighbours, id_col)
-
-
-def _blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    rows = []
-    for row in queries.toLocalIterator():
-        rows.append(row)
-        if len(rows) == QUERY_BLOCK:
-            yield tuple(np.array(x) for x in zip(*rows))
-            rows = []
-    if rows:
-        yield tuple(np.array(x) for x in zip(*rows))
+    parts = F.broadcast(spark.createDataFrame([(cell, n // CELL_PART + 1) for cell, n in cells], "cell long, parts long"))
+    lists = (placed.join(parts, "cell").select("id", "vector", "cell", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+                   .repartition("cell", "part").sortWithinPartitions("cell", "part")
+                   .mapInArrow(_pack_entries(kind), "cell long, part long, ids binary, vectors binary"))
+    queries = placed.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
+    visits = (queries.mapInArrow(_pack_queries(index, sizes, wanted, kind), "cell long, query_ids binary, query_vectors binary")
+                     .join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
+    pairs = visits.join(lists.hint("merge"), ["cell", "part"]).select("query_ids", "query_vectors", "ids", "vectors")
+    return _ranked(pairs.mapInArrow(_compare(neighbours, kind), schema), neighbours, id_col)
 
 
 def _ranked(found: DataFrame, neighbours: int, id_col: str) -> DataFrame:
@@ -208,31 +197,88 @@ def _ranked(found: DataFrame, neighbours: int, id_col: str) -> DataFrame:
                  .select("query_id", "rank", F.col("id").alias(id_col), "score"))
 
 
-def _search(index: MultiIndex, block: tuple[np.ndarray, np.ndarray, np.ndarray], neighbours: int):
-    """A map over batches of entries, sorted by cell, to the best entries that each query of the block visits."""
-    query_ids, query_vectors, radii = block[0], block[1].astype(float), block[2]
-    queries = _unit(query_vectors)
+def _pack_entries(kind: type):
+    """A map over entries sorted by cell and part to one row for those of a batch that share both."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            ids, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1)).astype(kind)
+            place = np.stack([batch.column(2).to_numpy(), batch.column(3).to_numpy()])
+            starts = np.flatnonzero(np.append(True, (place[:, 1:] != place[:, :-1]).any(0)))
+            packs = [pa.array([x.tobytes() for x in np.split(values, starts[1:])], pa.binary()) for values in (ids, vectors)]
+            yield pa.record_batch([*map(pa.array, place[:, starts]), *packs], ["cell", "part", "ids", "vectors"])
+    return run
+
+
+def _pack_queries(index: MultiIndex, sizes: np.ndarray, wanted: int, kind: type):
+    """A map over queries to one row for each cell that some of a pack visit, with these queries."""
+    names = ["cell", "query_ids", "query_vectors"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = index.cell_distances(queries) <= radii[:, None] + ROUNDING
-        query, entry, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         for batch in batches:
-            for start in range(0, len(batch), CHUNK):
-                part = batch.slice(start, CHUNK)
-                ids, vectors, cells = part.column(0).to_numpy(), _unit(_matrix(part.column(1))), part.column(2).to_numpy()
-                visits = reached[:, cells]
-                some = np.flatnonzero(visits.any(1))
-                rough = np.where(visits[some] & (ids[None, :] != query_ids[some, None]), queries[some] @ vectors.T, -np.inf)
-                # Everything that might be among the best, equal scores included, is scored again, the same way everywhere.
-                k = min(neighbours, len(ids))
-                least = np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k]
-                at, n = np.nonzero((rough >= least[:, None] - ROUNDING) & (rough > -np.inf))
-                exact = np.concatenate([np.zeros(0), *((queries[some[at[i:i + 65536]]] * vectors[n[i:i + 65536]]).sum(1)
-                                                       for i in range(0, len(at), 65536))])
-                query, entry, score = (np.concatenate(x) for x in ((query, some[at]), (entry, ids[n]), (score, exact)))
-                order = np.lexsort((entry, -score, query))
-                query, entry, score = query[order], entry[order], score[order]
-                rank = np.arange(len(query)) - np.searchsorted(query, query)
-                query, entry, score = (x[rank < neighbours] for x in (query, entry, score))
-        yield pa.record_batch([pa.array(query_ids[query]), pa.array(entry), pa.array(score)], ["query_id", "id", "score"])
+            for start in range(0, len(batch), QUERY_PACK):
+                part = batch.slice(start, QUERY_PACK)
+                ids, vectors = part.column(0).to_numpy(), _matrix(part.column(1))
+                visits = np.zeros((len(sizes), len(ids)), bool)
+                for query, vector in enumerate(_unit(vectors)):
+                    visits[index.visited(vector, sizes, wanted), query] = True
+                vectors, rows, held = vectors.astype(kind), [], 0
+                for cell in np.flatnonzero(visits.any(1) & (sizes > 0)):
+                    here = visits[cell]
+                    rows.append((int(cell), ids[here].tobytes(), vectors[here].tobytes()))
+                    held += len(rows[-1][2])
+                    if held > PACKED_BYTES:
+                        yield pa.record_batch([pa.array(x) for x in zip(*rows)], names)
+                        rows, held = [], 0
+                if rows:
+                    yield pa.record_batch([pa.array(x) for x in zip(*rows)], names)
     return run
+
+
+def _compare(neighbours: int, kind: type):
+    """A map over packs of queries and entries to the best entries of each query."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for batch in batches:
+            for query_ids, query_vectors, ids, vectors in zip(*(column.to_pylist() for column in batch.columns)):
+                query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
+                queries, entries = (_unit(np.frombuffer(x, kind).reshape(n, -1).astype(float))
+                                    for x, n in ((query_vectors, len(query_ids)), (vectors, len(ids))))
+                for start in range(0, len(ids), CELL_PART):
+                    part = slice(start, start + CELL_PART)
+                    found.append(_best(query_ids, queries, ids[part], entries[part], neighbours))
+                    held += len(found[-1][0])
+                if held > FOUND_ROWS:
+                    found = [_first(found, neighbours)]
+                    held = len(found[0][0])
+                    if held > FOUND_ROWS // 2:
+                        yield _found(found[0])
+                        found, held = [], 0
+        if found:
+            yield _found(_first(found, neighbours))
+    return run
+
+
+def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, entries: np.ndarray, neighbours: int) -> tuple:
+    """(query id, id, score) of the best entries for each query."""
+    rough = np.where(ids[None, :] != query_ids[:, None], queries @ entries.T, -np.inf)
+    # Everything that might be among the best, equal scores included, is scored again, the same way everywhere.
+    k = min(neighbours, len(ids))
+    least = np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k]
+    query, entry = np.nonzero((rough >= least[:, None] - ROUNDING) & (rough > -np.inf))
+    score = np.concatenate([np.zeros(0), *((queries[query[i:i + 65536]] * entries[entry[i:i + 65536]]).sum(1)
+                                           for i in range(0, len(query), 65536))])
+    return _first([(query_ids[query], ids[entry], score)], neighbours)
+
+
+def _first(found: list[tuple], neighbours: int) -> tuple:
+    query, entry, score = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((entry, -score, query))
+    query, entry, score = query[order], entry[order], score[order]
+    first = np.arange(len(query)) - np.searchsorted(query, query) < neighbours
+    return query[first], entry[first], score[first]
+
+
+def _found(rows: tuple) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(x) for x in rows], ["query_id", "id", "score"])

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from leadline.llm.neighbours import MultiIndex, nearest
@@ -59,11 +60,26 @@ def test_heap_reaches_the_nearest_cells_first():
     index = MultiIndex([rng.normal(size=(6, 2)), rng.normal(size=(5, 2))])
     sizes = rng.integers(0, 9, 30)
     for vector in rng.normal(size=(20, 4)):
-        distance = index.cell_distances(vector[None, :])[0]
+        distance = index.distances(vector[None, :], np.arange(30))[0]
         for wanted in (1, 10, 60, sizes.sum()):
-            radius = index.radius(vector, sizes, wanted)
-            assert sizes[distance <= radius + 1e-12].sum() >= wanted
-            assert sizes[distance < radius - 1e-12].sum() < wanted
+            cells = index.visited(vector, sizes, wanted)
+            assert cells == np.argsort(distance)[:len(cells)].tolist()
+            assert sizes[cells].sum() >= wanted > sizes[cells[:-1]].sum()
+
+
+def test_recall_in_a_large_table(spark):
+    rng = np.random.default_rng(5)
+    vectors = (rng.normal(size=(300, 24))[rng.integers(0, 300, 100_000)] + 0.5 * rng.normal(size=(100_000, 24))).astype(np.float32)
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 24).cast(
+        pa.list_(pa.float32()))})
+    found = {}
+    for r in nearest(spark.createDataFrame(table), F.col("id") % 100 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit[::100] @ unit.T
+    scores[np.arange(1000), np.arange(0, 100_000, 100)] = -1
+    wanted = np.argpartition(-scores, 5, axis=1)[:, :5]
+    assert sum(len(found[q * 100] & set(near.tolist())) for q, near in enumerate(wanted)) >= 0.9 * 5 * 1000
 
 
 def test_a_truncated_first_vector_costs_only_itself(spark):
