@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 20_000
 TEST_QUERIES = 400
 MOST_CENTROIDS = 256
-ENTRIES_PER_CELL = 1024
+ENTRIES_PER_CELL = 256
 CELL_PART = 4096
 QUERY_PACK = 1024
 PACKED_BYTES = 16 << 20
@@ -184,7 +184,9 @@ def nearest(rows: DataFrame, is_query, neighbours: int = 5, recall: float = 0.95
     lists = (placed.join(parts, "cell").select("id", "vector", "cell", F.pmod(F.xxhash64("id"), "parts").alias("part"))
                    .repartition("cell", "part").sortWithinPartitions("cell", "part")
                    .mapInArrow(_pack_entries(kind), "cell long, part long, ids binary, vectors binary"))
-    queries = placed.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
+    # Queries of near cells visit the same ones and share packs.
+    queries = (placed.where(is_query).groupBy("id").agg(F.min(F.struct("vector", "cell")).alias("q"))
+                     .select("id", "q.vector", "q.cell").sortWithinPartitions("cell"))
     visits = (queries.mapInArrow(_pack_queries(index, sizes, wanted, kind), "cell long, query_ids binary, query_vectors binary")
                      .join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
     pairs = visits.join(lists.hint("merge"), ["cell", "part"]).select("query_ids", "query_vectors", "ids", "vectors")
