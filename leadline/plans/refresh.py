@@ -25,26 +25,29 @@ from pyspark.sql import functions as F
 from leadline.plans.layers import Layers, build_layers
 from leadline.plans.quality import CRITICAL, RowChecks, check_attribution_laws, quality_report
 from leadline.sources.publish import publish, record_run, run_path
-from leadline.sources.sinks import persist_table
+from leadline.sources.sinks import persist_bucketed, persist_table
 
 MART_TABLES = ("lead_conversion_mart", "monthly_conversion_kpi", "customer_mart")
 
 
 def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame, root: str, run_id: str,
-                  blocking_files: DataFrame | None = None, check_laws: bool = False) -> DataFrame:
+                  blocking_files: DataFrame | None = None, check_laws: bool = False, bucket_leads: bool = False) -> DataFrame:
     """Run one full build under ``root``; returns (table_name, row_count, published) per mart.
 
     ``blocking_files`` optionally holds delivery problems that must hold the
     run back (for example ``blocking_deliveries(reconcile_deliveries(...))``:
     files missing or short); when it has any row, nothing is published.  With
     ``check_laws``, neither is a run whose attribution breaks its own rules.
+    ``bucket_leads`` stores canonical leads in buckets of their id, so that the
+    lead mart joins them without another shuffle; it pays for large tables.
     """
     record_run(spark, root, run_id)
 
     checks = RowChecks()
 
     def persist(df: DataFrame, name: str) -> DataFrame:
-        return persist_table(checks.watch(df, name), run_path(root, run_id, name if name in MART_TABLES else f"_work/{name}"))
+        df, path = checks.watch(df, name), run_path(root, run_id, name if name in MART_TABLES else f"_work/{name}")
+        return persist_bucketed(df, path, "lead_id") if bucket_leads and name == "canonical_leads" else persist_table(df, path)
 
     layers: Layers = build_layers(leads, conversions, persist=persist)
     report_path = run_path(root, run_id, "_quality_report")

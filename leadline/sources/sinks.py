@@ -7,6 +7,8 @@ keeps every stored version complete and makes reruns safe.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,3 +46,21 @@ def persist_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     spark: SparkSession = df.sparkSession
     return spark.read.schema(df.schema).parquet(path)
+
+
+def persist_bucketed(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Like ``persist_table``, in as many buckets of ``key`` as the session has shuffle partitions.
+
+    Joins and aggregations on the key then read the files as they lie, without
+    a shuffle of this side.  Rows without a key share one bucket, so the key
+    should rarely be NULL.  Spark keeps bucketing in its catalog only: the
+    table has an entry there while it is opened, and the files stay.
+    """
+    spark: SparkSession = df.sparkSession
+    buckets, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"bucketed_{uuid.uuid4().hex}"
+    # Each bucket is written by one task, as one file.
+    (df.repartition(buckets, key).write.mode("errorifexists").format("parquet").option("path", path)
+       .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
