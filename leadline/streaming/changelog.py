@@ -66,10 +66,13 @@ class ChangeLogTable:
         self.spark, self.keys, self.schema, self.log = spark, list(keys), schema, log
         self.path = f"{root.rstrip('/')}/{name}"
 
-    def write(self, changes: DataFrame, batch_id: int, attempt: str, deleted: bool = False) -> None:
+    def write(self, changes: DataFrame, batch_id: int, attempt: str, deleted: bool = False) -> DataFrame:
+        """Store the changed rows of a batch and return them; readers see them once the batch is committed."""
+        path = f"{self.path}/data/batch={batch_id}/attempt={attempt}"
         out = changes.select(*[F.col(f.name) for f in self.schema.fields])
         out = out.withColumn(DELETED, F.lit(deleted))
-        out.write.mode("errorifexists").parquet(f"{self.path}/data/batch={batch_id}/attempt={attempt}")
+        out.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def delete(self, keys: DataFrame, batch_id: int, attempt: str) -> None:
         """Write tombstones for ``keys`` (a DataFrame of the key columns)."""
@@ -103,8 +106,15 @@ class ChangeLogTable:
         marker = self.spark.createDataFrame([(last,)], "batch_id long")
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_snapshots/batch={last}/attempt={attempt}")
 
+    def is_empty(self) -> bool:
+        """Whether no batch was ever committed."""
+        return not path_exists(self.spark, self.log.path)
+
     def current(self) -> DataFrame:
         """The table as of the last committed batch: latest snapshot plus the committed changes after it."""
+        if self.is_empty():
+            # The limit tells Spark that there are no rows, so joins with them are left out of its plans.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         payload = [f.name for f in self.schema.fields if f.name not in self.keys]
         cols = [f.name for f in self.schema.fields]
         parts = []

@@ -26,6 +26,9 @@ The result after all rows equals the batch build exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +41,7 @@ from leadline.plans.attribution import attribute_conversions, eligible_leads
 from leadline.plans.marts import customer_mart, lead_conversion_mart
 from leadline.plans.resolution import CONVERSION_SURVIVOR_ORDER, LEAD_ATTRIBUTES
 from leadline.plans.staging import stage_conversions, stage_leads
-from leadline.session import ensure_checkpoint_dir
+from leadline.sources.sinks import WorkFolder
 from leadline.streaming.changelog import ChangeLogTable, CommitLog, new_attempt
 
 KPI_KEYS = ["lead_month", "vertical", "source"]
@@ -55,22 +58,10 @@ def _in_null_safe(df: DataFrame, col: str, values: DataFrame, vcol: str) -> Data
     return df.join(v, df[col].eqNullSafe(v["__v"]), "left_semi")
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a per-batch intermediate in the shared checkpoint folder and cut its lineage.
-
-    Keeps each micro-batch's plans small (the stored tables are read through
-    several joins) and lets a lost executor re-read files instead of
-    recomputing the batch.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _replace(current: DataFrame, changed: DataFrame, key: str) -> DataFrame:
-    """``current`` with the rows of ``changed`` keys replaced (NULL-safe key)."""
+def _without(current: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """Rows of ``current`` whose key is not among those of ``changed`` (NULL-safe key)."""
     ids = changed.select(F.col(key).alias("__k")).distinct()
-    kept = current.join(ids, current[key].eqNullSafe(ids["__k"]), "left_anti")
-    return kept.unionByName(changed.select(*current.columns))
+    return current.join(ids, current[key].eqNullSafe(ids["__k"]), "left_anti")
 
 
 def _moved_leads(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -166,92 +157,87 @@ class IncrementalModel:
         if self.log.is_committed(batch_id):
             return
         attempt = new_attempt()
+        with WorkFolder(self.spark, f"{self.root}/_work") as work:
+            self._advance(leads, conversions, batch_id, attempt, work)
+        self.log.commit(batch_id, attempt)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            for table in self._tables.values():
+                table.compact(attempt)
+
+    def _merge(self, name: str, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int, attempt: str,
+               work: WorkFolder) -> tuple[DataFrame, DataFrame]:
+        """Store the summaries of a batch merged with those of the same ids so far; returns the old and the new ones."""
+        table = self._tables[name]
+        if table.is_empty():
+            return table.current(), table.write(partial, batch_id, attempt)
+        partial = work.keep(partial)
+        old = work.keep(table.current_for(partial))
+        return old, table.write(combine(old.unionByName(partial)), batch_id, attempt)
+
+    def _advance(self, leads: DataFrame, conversions: DataFrame, batch_id: int, attempt: str, work: WorkFolder) -> None:
+        """Write the changes of one batch to every table.
+
+        Changed rows are stored where they belong as soon as they are known and
+        read from there by the steps that follow; ``current`` shows them only
+        once the batch is committed.  Rows of the batch itself are always
+        affected, so only the other stored rows are searched.
+        """
         t = self._tables
         staged_l, staged_c = stage_leads(leads), stage_conversions(conversions)
         conv_cols = staged_c.columns
 
-        # Canonical leads: merge the batch summary with the stored summary of the same ids.
-        lead_partial = consensus_partial(staged_l.select("lead_id", *LEAD_ATTRIBUTES), "lead_id", LEAD_ATTRIBUTES)
-        lead_partial = _cut(lead_partial)
-        old_canon_state = _cut(t["canonical_state"].current_for(lead_partial.select("lead_id")))
-        new_canon_state = _cut(consensus_combine(old_canon_state.unionByName(lead_partial), "lead_id",
-                                                 LEAD_ATTRIBUTES))
-        old_canonical = consensus_finalize(old_canon_state, "lead_id", LEAD_ATTRIBUTES)
-        new_canonical = consensus_finalize(new_canon_state, "lead_id", LEAD_ATTRIBUTES)
-
-        # Deduplicated contracts: same merge per conversion id.
-        conv_partial = dedupe_partial(staged_c, "conversion_id", CONVERSION_SURVIVOR_ORDER)
-        conv_partial = _cut(conv_partial)
-        old_dedup_state = _cut(t["dedup_state"].current_for(conv_partial.select("conversion_id")))
-        new_dedup_state = _cut(dedupe_combine(old_dedup_state.unionByName(conv_partial), "conversion_id"))
-        old_dedup = dedupe_finalize(old_dedup_state, "conversion_id", conv_cols, CONVERSION_SURVIVOR_ORDER)
-        new_dedup = dedupe_finalize(new_dedup_state, "conversion_id", conv_cols, CONVERSION_SURVIVOR_ORDER)
-
-        canonical_now = _replace(self.canonical(), new_canonical, "lead_id")
-        dedup_now = _replace(self.dedup(conv_cols), new_dedup, "conversion_id")
+        # Canonical leads and deduplicated contracts: merge the batch summaries with the stored ones of the same ids.
+        old_leads, new_leads = self._merge(
+            "canonical_state", consensus_partial(staged_l.select("lead_id", *LEAD_ATTRIBUTES), "lead_id", LEAD_ATTRIBUTES),
+            lambda states: consensus_combine(states, "lead_id", LEAD_ATTRIBUTES), batch_id, attempt, work)
+        old_leads, new_leads = [consensus_finalize(df, "lead_id", LEAD_ATTRIBUTES) for df in (old_leads, new_leads)]
+        old_contracts, new_contracts = self._merge(
+            "dedup_state", dedupe_partial(staged_c, "conversion_id", CONVERSION_SURVIVOR_ORDER),
+            lambda states: dedupe_combine(states, "conversion_id"), batch_id, attempt, work)
+        old_contracts, new_contracts = [dedupe_finalize(df, "conversion_id", conv_cols, CONVERSION_SURVIVOR_ORDER)
+                                        for df in (old_contracts, new_contracts)]
+        other_leads = _without(self.canonical(), new_leads, "lead_id")
+        other_contracts = _without(self.dedup(conv_cols), new_contracts, "conversion_id")
 
         # Contracts whose attribution can change.
-        touched_emails = old_canonical.select("email_normalized").unionByName(new_canonical.select("email_normalized"))
-        changed_lead_ids = new_canonical.select("lead_id")
-        moved = _cut(_moved_leads(old_canonical, new_canonical))
-        affected = (_in_null_safe(dedup_now, "conversion_id", new_dedup, "conversion_id")
-                    .unionByName(_signed_since(dedup_now, moved))
-                    .unionByName(_in(dedup_now, "lead_id", moved, "lead_id"))
-                    .dropDuplicates(["conversion_id"]))
-        affected = _cut(affected)
-        candidate_leads = _cut(_in(canonical_now, "email_normalized", affected, "email_normalized")
-                               .unionByName(_in(canonical_now, "lead_id", affected, "lead_id"))
-                               .dropDuplicates(["lead_id"]))
-        new_attr = _cut(attribute_conversions(candidate_leads, affected))
-        old_attr = _cut(t["attribution"].current_for(affected.select("conversion_id")))
-        attr_now = _replace(self.attribution(), new_attr, "conversion_id")
+        moved = _moved_leads(old_leads, new_leads)
+        reached = work.keep(_signed_since(other_contracts, moved)
+                            .unionByName(_in(other_contracts, "lead_id", moved, "lead_id")).dropDuplicates(["conversion_id"]))
+        affected = new_contracts.unionByName(reached)
+        # Both tiers of attribution ask for the contract's email, so no other lead can win.
+        candidates = work.keep(_in(other_leads.unionByName(new_leads), "email_normalized", affected, "email_normalized")
+                               .select("lead_id", "email_normalized", "created_date"))
+        new_attr = t["attribution"].write(attribute_conversions(candidates, affected), batch_id, attempt)
+        old_attr = t["attribution"].current_for(new_attr.select("conversion_id"))
 
         # Lead mart rows of leads whose attributes or contracts changed, and the KPI cell deltas.
-        touched_leads = (changed_lead_ids
-                         .unionByName(old_attr.select(F.col("matched_lead_id").alias("lead_id")))
-                         .unionByName(new_attr.select(F.col("matched_lead_id").alias("lead_id")))
-                         .where(F.col("lead_id").isNotNull()).distinct())
-        touched_leads = _cut(touched_leads)
-        touched_with_null = _cut(changed_lead_ids.unionByName(touched_leads).distinct())
-        mart_leads = _cut(_in_null_safe(canonical_now, "lead_id", touched_with_null, "lead_id"))
-        mart_attr = _cut(_in(attr_now, "matched_lead_id", touched_leads, "lead_id"))
-        new_mart = _cut(lead_conversion_mart(mart_leads, mart_attr))
-        old_mart = _cut(t["lead_mart"].current_for(touched_with_null))
-        delta = self._kpi_cells(new_mart).unionByName(self._kpi_cells(old_mart, -1))
-        delta = delta.groupBy(*KPI_KEYS).agg(*[F.sum(c).alias(c) for c in
-                                               ("lead_count", "converted_lead_count", "conversion_count")])
-        delta = _cut(delta)
-        old_cells = _cut(t["kpi"].current_for(delta.select(*KPI_KEYS)))
-        cells = old_cells.unionByName(delta).groupBy(*KPI_KEYS).agg(
-            *[F.sum(c).cast("long").alias(c) for c in ("lead_count", "converted_lead_count", "conversion_count")])
-        cells = _cut(cells)
+        winners = work.keep(old_attr.select("matched_lead_id").unionByName(new_attr.select("matched_lead_id"))
+                            .where(F.col("matched_lead_id").isNotNull()).distinct())
+        mart_leads = new_leads.unionByName(_in(other_leads, "lead_id", winners, "matched_lead_id"))
+        touched = winners.unionByName(new_leads.select(F.col("lead_id").alias("matched_lead_id")))
+        other_attr = _without(self.attribution(), new_attr, "conversion_id")
+        mart_attr = new_attr.unionByName(_in(other_attr, "matched_lead_id", touched, "matched_lead_id"))
+        new_mart = t["lead_mart"].write(lead_conversion_mart(mart_leads, mart_attr), batch_id, attempt)
+        old_mart = t["lead_mart"].current_for(new_mart.select("lead_id"))
+        counts = ("lead_count", "converted_lead_count", "conversion_count")
+        delta = work.keep(self._kpi_cells(new_mart).unionByName(self._kpi_cells(old_mart, -1))
+                          .groupBy(*KPI_KEYS).agg(*[F.sum(c).alias(c) for c in counts]))
+        cells = work.keep(t["kpi"].current_for(delta.select(*KPI_KEYS)).unionByName(delta)
+                          .groupBy(*KPI_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in counts]))
+        t["kpi"].write(cells.where(F.col("lead_count") > 0), batch_id, attempt)
+        t["kpi"].delete(cells.where(F.col("lead_count") <= 0).select(*KPI_KEYS), batch_id, attempt)
 
         # Customers of every email a changed lead or contract had or has.
-        emails = (touched_emails
-                  .unionByName(old_dedup.select("email_normalized"))
-                  .unionByName(new_dedup.select("email_normalized")).distinct())
-        emails = _cut(emails)
-        cust_leads = _cut(_in_null_safe(canonical_now, "email_normalized", emails, "email_normalized"))
-        cust_convs = _cut(_in_null_safe(dedup_now, "email_normalized", emails, "email_normalized"))
-        new_customers = _cut(self._customer_keyed(customer_mart(cust_leads, cust_convs)))
-        old_customers = _cut(t["customer"].current_for(self._customer_keys(emails)))
+        emails = reduce(DataFrame.unionByName, [df.select("email_normalized") for df in (old_leads, new_leads, old_contracts, new_contracts)])
+        cust_leads = new_leads.unionByName(_in_null_safe(other_leads, "email_normalized", emails, "email_normalized"))
+        cust_convs = new_contracts.unionByName(_in_null_safe(other_contracts, "email_normalized", emails, "email_normalized"))
+        new_customers = t["customer"].write(self._customer_keyed(customer_mart(cust_leads, cust_convs)), batch_id, attempt)
+        old_customers = t["customer"].current_for(self._customer_keys(emails))
         new_keys = new_customers.select(F.col("customer_id").alias("__c"), F.col("__side").alias("__s"))
         gone_customers = old_customers.join(
             new_keys, old_customers["customer_id"].eqNullSafe(new_keys["__c"]) & (old_customers["__side"] == new_keys["__s"]),
             "left_anti")
-
-        t["canonical_state"].write(new_canon_state, batch_id, attempt)
-        t["dedup_state"].write(new_dedup_state, batch_id, attempt)
-        t["attribution"].write(new_attr, batch_id, attempt)
-        t["lead_mart"].write(new_mart, batch_id, attempt)
-        t["kpi"].write(cells.where(F.col("lead_count") > 0), batch_id, attempt)
-        t["kpi"].delete(cells.where(F.col("lead_count") <= 0).select(*KPI_KEYS), batch_id, attempt)
-        t["customer"].write(new_customers, batch_id, attempt)
         t["customer"].delete(gone_customers.select("customer_id", "__side"), batch_id, attempt)
-        self.log.commit(batch_id, attempt)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            for table in t.values():
-                table.compact(attempt)
 
     def _customer_keys(self, emails: DataFrame) -> DataFrame:
         """Every (customer_id, side) key the given emails can occupy."""

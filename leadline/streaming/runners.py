@@ -89,11 +89,9 @@ def run_incremental(spark: SparkSession, source_dir: str, root: str) -> Incremen
     model.init_tables(empty_l, empty_c)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         leads = batch.where(F.col("feed") == "leads").select("lead.*")
         convs = batch.where(F.col("feed") == "conversions").select("conversion.*")
         model.apply(leads, convs, batch_id)
-        batch.unpersist()
 
     _run(spark, _union_feeds(spark, source_dir).writeStream.foreachBatch(process), f"{root}/_stream", source_dir)
     return model

@@ -89,3 +89,23 @@ def test_a_late_lead_moves_only_contracts_signed_since(spark):
     moved = spark.read.parquet(f"{root}/attribution/data/batch=1")
     assert sorted(r.conversion_id for r in moved.collect()) == list(range(25, 31))
     _same(model.attribution(), build_layers(leads, contracts).attribution)
+
+
+def test_a_batch_leaves_nothing_but_its_changes_on_disk(spark):
+    """Made-up rows; what a batch stores for its own steps is gone once it is committed."""
+    loaded = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    leads = spark.createDataFrame([(i, f"{i}@x.org", "car", "web", "2024-01-01", None, "f", loaded) for i in range(5)], LEADS_SCHEMA)
+    contracts = spark.createDataFrame([(i, i, f"{i}@x.org", "5", "2024-01-02", "active", "f", loaded) for i in range(5)], CONVERSIONS_SCHEMA)
+
+    def checkpoints():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")) for name in names}
+
+    root = tempfile.mkdtemp(prefix="leadline-incremental-")
+    model = IncrementalModel(spark, root)
+    model.init_tables(leads, contracts)
+    before = checkpoints()
+    for batch_id in (0, 1):
+        model.apply(leads, contracts, batch_id)
+    assert not checkpoints() - before
+    assert os.listdir(f"{root}/_work") == []
+    assert {r.source_record_count for r in model.canonical().collect()} == {2}
