@@ -23,6 +23,7 @@ from leadline.plans.resolution import CONVERSION_SURVIVOR_ORDER
 from leadline.plans.staging import stage_conversions
 from leadline.functions.calendar import utc_date, utc_hour
 from leadline.functions.parsing import parse_mixed_date
+from leadline.session import short_lived_shuffles
 from leadline.sources.raw import table_path
 from leadline.sources.schemas import CONVERSIONS_SCHEMA, LEADS_SCHEMA, SCHEMAS
 from leadline.streaming.changelog import ChangeLogTable, CommitLog, new_attempt
@@ -93,7 +94,8 @@ def run_incremental(spark: SparkSession, source_dir: str, root: str) -> Incremen
         convs = batch.where(F.col("feed") == "conversions").select("conversion.*")
         model.apply(leads, convs, batch_id)
 
-    _run(spark, _union_feeds(spark, source_dir).writeStream.foreachBatch(process), f"{root}/_stream", source_dir)
+    with short_lived_shuffles(spark):
+        _run(spark, _union_feeds(spark, source_dir).writeStream.foreachBatch(process), f"{root}/_stream", source_dir)
     return model
 
 
