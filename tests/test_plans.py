@@ -48,3 +48,8 @@ def test_scan_reads_only_needed_columns(spark, sample):
     plan = _plan(_layers(spark, sample).canonical)
     assert "ReadSchema: struct<lead_id:bigint,email:string,vertical:string,source:string,created_at:string,region:string>" in plan
     assert "ingested_at" not in plan.split("ReadSchema")[1].split(">")[0]
+
+
+def test_contracts_are_deduplicated_once_for_attribution(spark, data_root):
+    contracts = jobs._resolved(spark, f"{data_root}/sf0.001").dedup
+    assert "Aggregate" not in contracts._jdf.queryExecution().optimizedPlan().toString()
