@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadline.sources.sinks import STORED_COMPRESSION
+
 DELETED = "__deleted"
 
 
@@ -71,7 +73,7 @@ class ChangeLogTable:
         path = f"{self.path}/data/batch={batch_id}/attempt={attempt}"
         out = changes.select(*[F.col(f.name) for f in self.schema.fields])
         out = out.withColumn(DELETED, F.lit(deleted))
-        out.write.mode("errorifexists").parquet(path)
+        out.write.mode("errorifexists").option("compression", STORED_COMPRESSION).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
     def delete(self, keys: DataFrame, batch_id: int, attempt: str) -> None:
@@ -102,7 +104,8 @@ class ChangeLogTable:
         snap = self._latest_snapshot()
         if last is None or (snap is not None and snap[0] >= last):
             return
-        self.current().write.mode("errorifexists").parquet(f"{self.path}/snapshot/batch={last}/attempt={attempt}")
+        snapshot = self.current().write.mode("errorifexists").option("compression", STORED_COMPRESSION)
+        snapshot.parquet(f"{self.path}/snapshot/batch={last}/attempt={attempt}")
         marker = self.spark.createDataFrame([(last,)], "batch_id long")
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_snapshots/batch={last}/attempt={attempt}")
 

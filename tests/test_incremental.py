@@ -11,6 +11,7 @@ from leadline.plans.layers import build_layers
 from leadline.plans.marts import monthly_conversion_kpi
 from leadline.sources.raw import read_conversions, read_leads
 from leadline.sources.schemas import CONVERSIONS_SCHEMA, LEADS_SCHEMA
+from leadline.streaming.changelog import ChangeLogTable, CommitLog
 from leadline.streaming.incremental import IncrementalModel
 from tests.helpers import _close, normalized_rows
 
@@ -109,3 +110,9 @@ def test_a_batch_leaves_nothing_but_its_changes_on_disk(spark):
     assert not checkpoints() - before
     assert os.listdir(f"{root}/_work") == []
     assert {r.source_record_count for r in model.canonical().collect()} == {2}
+
+
+def test_changes_are_stored_in_small_files(spark, tmp_path):
+    table = ChangeLogTable(spark, str(tmp_path), "t", ["id"], spark.range(1).schema, CommitLog(spark, str(tmp_path)))
+    table.write(spark.range(10), 0, "a")
+    assert {p.name.split(".")[-2] for p in tmp_path.rglob("part-*.parquet")} == {"zstd"}
