@@ -3,8 +3,9 @@
 import pytest
 
 from leadline import jobs
+from leadline.plans.credit import channel_credit_by_touch
 from leadline.plans.layers import build_layers
-from leadline.sources.raw import read_conversions, read_leads
+from leadline.sources.raw import read_conversions, read_leads, spread
 
 
 def _plan(df) -> str:
@@ -53,3 +54,22 @@ def test_scan_reads_only_needed_columns(spark, sample):
 def test_contracts_are_deduplicated_once_for_attribution(spark, data_root):
     contracts = jobs._resolved(spark, f"{data_root}/sf0.001").dedup
     assert "Aggregate" not in contracts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_scan_that_keeps_most_cores_busy_is_not_shuffled(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 100, 1, cores).write.parquet(f"{tmp_path}/few")
+    table = spark.read.parquet(f"{tmp_path}/few")
+    assert spread(table.coalesce(cores - 1)).rdd.getNumPartitions() == cores - 1
+    assert spread(table.coalesce(1)).rdd.getNumPartitions() == cores
+
+
+def test_channel_credit_shuffles_the_days_of_an_email_once(spark, sample):
+    layers = _layers(spark, sample)
+    leads, contracts = [df.localCheckpoint() for df in (layers.canonical, layers.attribution)]
+    plan = channel_credit_by_touch(leads, contracts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+
+
+def test_stored_layers_leave_out_raw_texts_of_attributed_contracts(spark, sample):
+    assert not set(jobs.RAW_TEXTS) & set(jobs._stored_layers(spark, sample).attribution.columns)
