@@ -22,10 +22,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.plans.layers import Layers, build_layers
+from leadline.plans.layers import Layers, build_layers, stored_layer
 from leadline.plans.quality import CRITICAL, RowChecks, check_attribution_laws, quality_report
 from leadline.sources.publish import publish, record_run, run_path
-from leadline.sources.sinks import persist_bucketed, persist_table
 
 MART_TABLES = ("lead_conversion_mart", "monthly_conversion_kpi", "customer_mart")
 
@@ -47,7 +46,7 @@ def daily_refresh(spark: SparkSession, leads: DataFrame, conversions: DataFrame,
 
     def persist(df: DataFrame, name: str) -> DataFrame:
         df, path = checks.watch(df, name), run_path(root, run_id, name if name in MART_TABLES else f"_work/{name}")
-        return persist_bucketed(df, path, "lead_id") if bucket_leads and name == "canonical_leads" else persist_table(df, path)
+        return stored_layer(df, name, path, bucket_leads)
 
     layers: Layers = build_layers(leads, conversions, persist=persist)
     report_path = run_path(root, run_id, "_quality_report")
