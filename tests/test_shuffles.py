@@ -6,9 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from leadline.functions.calendar import utc_date
 from leadline.plans.attribution import attribute_conversions
 from leadline.plans.layers import RAW_TEXTS, build_layers, checkpointed, stored_layer
 from leadline.plans.profiling import email_agreement_counts
+from leadline.plans.versions import contract_versions, lead_versions
 from leadline.session import new_run_id, shared_path
 from leadline.sources.schemas import CONVERSIONS_SCHEMA, LEADS_SCHEMA
 from leadline.streaming.changelog import ChangeLogTable, CommitLog
@@ -50,3 +52,10 @@ def test_kept_leads_are_not_shuffled_by_id(spark):
         spark.conf.set(setting, before)
     path = shared_path(spark, "test-layers", new_run_id())
     assert not set(RAW_TEXTS) & set(stored_layer(build_layers(*tables(spark)).attribution, "attribute_conversions", path).columns)
+
+
+def test_versions_are_found_with_one_shuffle(spark):
+    leads, contracts = tables(spark)
+    for versions in (lead_versions(leads, utc_date("ingested_at")), contract_versions(contracts, utc_date("ingested_at"))):
+        assert plan(versions).count("Exchange") == 1
+    assert lead_versions(leads, utc_date("ingested_at")).where("lead_id = 1").count() == 2
