@@ -34,6 +34,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [entry.getPath().getName() for entry in found]
+
+
 def new_attempt() -> str:
     return "a" + uuid.uuid4().hex
 
@@ -114,7 +123,10 @@ class ChangeLogTable:
         return not path_exists(self.spark, self.log.path)
 
     def current(self) -> DataFrame:
-        """The table as of the last committed batch: latest snapshot plus the committed changes after it."""
+        """The table as of the last committed batch: latest snapshot plus the committed changes after it.
+
+        A snapshot or a batch holds each key once, so one of them alone is read as it lies, without a shuffle.
+        """
         if self.is_empty():
             # The limit tells Spark that there are no rows, so joins with them are left out of its plans.
             return self.spark.createDataFrame([], self.schema).limit(0)
@@ -125,7 +137,9 @@ class ChangeLogTable:
         if snap is not None:
             base = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot/batch={snap[0]}/attempt={snap[1]}")
             parts.append(base.select(*cols, F.lit(snap[0]).cast("long").alias("batch"), F.lit(False).alias(DELETED)))
-        if path_exists(self.spark, f"{self.path}/data"):
+        batches = [int(name.removeprefix("batch=")) for name in folder_names(self.spark, f"{self.path}/data") if name.startswith("batch=")]
+        later = [batch for batch in batches if snap is None or batch > snap[0]]
+        if later:
             data = self.spark.read.parquet(f"{self.path}/data")
             data = data.withColumn("attempt", F.regexp_replace(F.col("attempt").cast("string"), "__deleted$", "")) \
                        .withColumn("batch", F.col("batch").cast("long"))
@@ -136,6 +150,8 @@ class ChangeLogTable:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if len(later) + (snap is not None) == 1:
+            return rows.where(~F.col(DELETED)).select(*cols)
         latest = rows.groupBy(*self.keys).agg(
             F.max(F.struct(F.col("batch"), F.col(DELETED), *[F.col(c) for c in payload])).alias("__s"))
         live = latest.where(~F.col(f"__s.{DELETED}"))

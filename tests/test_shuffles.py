@@ -59,3 +59,21 @@ def test_versions_are_found_with_one_shuffle(spark):
     for versions in (lead_versions(leads, utc_date("ingested_at")), contract_versions(contracts, utc_date("ingested_at"))):
         assert plan(versions).count("Exchange") == 1
     assert lead_versions(leads, utc_date("ingested_at")).where("lead_id = 1").count() == 2
+
+
+def test_a_table_of_one_batch_is_read_without_a_shuffle(spark):
+    root = shared_path(spark, "test-changes", new_run_id())
+    log = CommitLog(spark, root)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, value string")
+    table = ChangeLogTable(spark, root, "t", ["id"], rows.schema, log)
+    table.write(rows, 0, "first")
+    log.commit(0, "first")
+    assert "Exchange hashpartitioning(id" not in plan(table.current())
+    assert sorted(table.current().collect()) == [(1, "a"), (2, "b")]
+    table.write(rows.where("id = 2").withColumn("value", F.lit("c")), 1, "second")
+    assert sorted(table.current().collect()) == [(1, "a"), (2, "b")]
+    log.commit(1, "second")
+    assert sorted(table.current().collect()) == [(1, "a"), (2, "c")]
+    table.compact("third")
+    assert "Exchange" not in plan(table.current())
+    assert sorted(table.current().collect()) == [(1, "a"), (2, "c")]
