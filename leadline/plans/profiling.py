@@ -224,20 +224,21 @@ def _per_id_email(df: DataFrame, extra: list[str] = ()) -> DataFrame:
 def email_agreement_counts(leads: DataFrame, conversions: DataFrame) -> DataFrame:
     """Pairs of the naive ``lead_id`` join whose normalized emails agree, and those that do not.
 
-    Counted as ``sum(conversion rows * lead rows)`` per (lead_id, email) and per
-    lead_id, never by building the pairs.
+    Counted as ``conversion rows * lead rows`` per (lead_id, email) and per lead_id,
+    never by building the pairs.  Rows of both tables are counted together, so nothing is joined.
     """
-    conv, lead = _per_id_email(conversions), _per_id_email(leads)
-    per_id = (conv.groupBy("lead_id").agg(F.sum("n").alias("cn"))
-                  .join(lead.groupBy("lead_id").agg(F.sum("n").alias("ln")), "lead_id")
-                  .select((F.col("cn") * F.col("ln")).alias("total"), F.lit(0).cast("long").alias("agree")))
-    c2 = conv.where(F.col("email_normalized").isNotNull()).withColumnRenamed("n", "cn")
-    l2 = lead.where(F.col("email_normalized").isNotNull()).withColumnRenamed("n", "ln")
-    per_email = (c2.join(l2, ["lead_id", "email_normalized"])
-                   .select(F.lit(0).cast("long").alias("total"), (F.col("cn") * F.col("ln")).alias("agree")))
-    summary = per_id.unionByName(per_email).agg(
-        F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total"),
-        F.coalesce(F.sum("agree"), F.lit(0)).cast("long").alias("agree"))
+    def rows(df: DataFrame, lead: int) -> DataFrame:
+        return df.where(F.col("lead_id").isNotNull()).select(
+            "lead_id", normalize_text("email").alias("email_normalized"),
+            F.lit(1 - lead).cast("long").alias("cn"), F.lit(lead).cast("long").alias("ln"))
+
+    per_email = rows(conversions, 0).unionByName(rows(leads, 1)).groupBy("lead_id", "email_normalized").agg(
+        F.sum("cn").alias("cn"), F.sum("ln").alias("ln"))
+    per_id = per_email.groupBy("lead_id").agg(
+        (F.sum("cn") * F.sum("ln")).alias("total"),
+        F.sum(F.when(F.col("email_normalized").isNotNull(), F.col("cn") * F.col("ln")).otherwise(0)).alias("agree"))
+    summary = per_id.agg(F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total"),
+                         F.coalesce(F.sum("agree"), F.lit(0)).cast("long").alias("agree"))
     return summary.select(F.explode(F.array(
         F.struct(F.lit(True).alias("emails_agree"), F.col("agree").alias("pairs")),
         F.struct(F.lit(False).alias("emails_agree"), (F.col("total") - F.col("agree")).alias("pairs")),

@@ -77,3 +77,9 @@ def test_a_table_of_one_batch_is_read_without_a_shuffle(spark):
     table.compact("third")
     assert "Exchange" not in plan(table.current())
     assert sorted(table.current().collect()) == [(1, "a"), (2, "c")]
+
+
+def test_email_agreement_is_counted_without_a_join(spark):
+    counts = email_agreement_counts(*tables(spark))
+    assert {r.emails_agree: r.pairs for r in counts.collect()} == {True: 4, False: 3}
+    assert "Join" not in plan(counts)
