@@ -60,10 +60,11 @@ def land_feed(spark: SparkSession, source_dir: str, feed: str, path: str, checkp
     restarted run neither loses nor repeats rows and readers never see a
     half-written batch.  Rows are kept exactly as delivered; ``load_date`` is
     the UTC date of ``ingested_at`` and ``run_id`` names the run that landed
-    the row.
+    the row.  Rows are first brought together by date in parts of bounded size:
+    each writing task sorts its rows by date, and an input split can hold millions.
     """
     stream = feed_stream(spark, source_dir, feed)
-    out = stream.withColumn("load_date", utc_date("ingested_at")).withColumn("run_id", F.lit(run_id))
+    out = stream.withColumn("load_date", utc_date("ingested_at")).withColumn("run_id", F.lit(run_id)).hint("rebalance", "load_date")
     _run(spark, out.writeStream.format("parquet").partitionBy("load_date").outputMode("append").option("path", path), checkpoint,
          source_dir, (feed,))
     cols = [f.name for f in SCHEMAS[feed].fields]

@@ -83,3 +83,13 @@ def test_email_agreement_is_counted_without_a_join(spark):
     counts = email_agreement_counts(*tables(spark))
     assert {r.emails_agree: r.pairs for r in counts.collect()} == {True: 4, False: 3}
     assert "Join" not in plan(counts)
+
+
+def test_landing_writes_each_date_together(spark):
+    source, out = tempfile.mkdtemp(prefix="leadline-land-"), tempfile.mkdtemp(prefix="leadline-landed-")
+    rows = spark.createDataFrame([lead(i, "a@x.test", i % 2) for i in range(400)], LEADS_SCHEMA)
+    rows.repartition(8).write.option("maxRecordsPerFile", 10).parquet(f"{source}/leads.parquet")
+    landed = land_feed(spark, source, "leads", f"{out}/leads", f"{out}/progress", "run")
+    assert sorted(r.lead_id for r in landed.collect()) == list(range(400))
+    files = [name for _, _, names in os.walk(f"{out}/leads") for name in names if name.endswith(".parquet")]
+    assert len(files) == 2
