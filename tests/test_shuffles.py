@@ -54,6 +54,13 @@ def test_kept_leads_are_not_shuffled_by_id(spark):
     assert not set(RAW_TEXTS) & set(stored_layer(build_layers(*tables(spark)).attribution, "attribute_conversions", path).columns)
 
 
+def test_rows_are_shuffled_before_they_are_merged(spark):
+    layers = build_layers(*tables(spark))
+    for merged in (layers.canonical, layers.dedup):
+        above, below = plan(merged).split("Exchange hashpartitioning")
+        assert "Aggregate" in above and "Aggregate" not in below
+
+
 def test_versions_are_found_with_one_shuffle(spark):
     leads, contracts = tables(spark)
     for versions in (lead_versions(leads, utc_date("ingested_at")), contract_versions(contracts, utc_date("ingested_at"))):
