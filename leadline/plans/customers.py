@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 def shopping_episodes(lead_mart: DataFrame, gap_days: int = 30) -> DataFrame:
     """A customer's leads joined into episodes: a new one begins more than ``gap_days`` after the lead before.
 
-    Leads are first reduced to one row per customer and day, so an address
-    that thousands share costs no more than the days on which it occurs.
+    Leads are shuffled once, by customer, and reduced to one row per customer and day
+    where they arrive, so the window walks no more rows of an address that
+    thousands share than the days on which it occurs.
     """
     days = (lead_mart.where(F.col("customer_id").isNotNull() & F.col("created_date").isNotNull())
-            .groupBy("customer_id", "created_date").agg(
+            .select("customer_id", "created_date", "lead_id", "vertical", "source", "conversion_count", "first_conversion_date")
+            .repartition("customer_id").groupBy("customer_id", "created_date").agg(
                 F.count(F.lit(1)).alias("leads"), F.collect_set("vertical").alias("verticals"),
                 F.min(F.struct(F.col("lead_id").isNull().alias("unnamed"), "lead_id", "source")).alias("first_lead"),
                 F.sum("conversion_count").alias("conversions"), F.min("first_conversion_date").alias("first_conversion")))

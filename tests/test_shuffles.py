@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.calendar import utc_date
 from leadline.plans.attribution import attribute_conversions
+from leadline.plans.customers import shopping_episodes
 from leadline.plans.layers import RAW_TEXTS, build_layers, checkpointed, stored_layer
 from leadline.plans.profiling import email_agreement_counts
 from leadline.plans.versions import contract_versions, lead_versions
@@ -61,6 +62,11 @@ def test_rows_are_shuffled_before_they_are_merged(spark):
         assert "Aggregate" in above and "Aggregate" not in below
 
 
+def test_episodes_shuffle_leads_once(spark):
+    mart = checkpointed(build_layers(*tables(spark)).lead_mart, "lead_conversion_mart")
+    assert plan(shopping_episodes(mart)).count("Exchange") == 1
+
+
 def test_versions_are_found_with_one_shuffle(spark):
     leads, contracts = tables(spark)
     for versions in (lead_versions(leads, utc_date("ingested_at")), contract_versions(contracts, utc_date("ingested_at"))):
