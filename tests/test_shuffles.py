@@ -60,6 +60,8 @@ def test_rows_are_shuffled_before_they_are_merged(spark):
     for merged in (layers.canonical, layers.dedup):
         above, below = plan(merged).split("Exchange hashpartitioning")
         assert "Aggregate" in above and "Aggregate" not in below
+    assert not set(RAW_TEXTS) & set(checkpointed(layers.dedup, "dedupe_conversions").columns)
+    assert set(RAW_TEXTS) <= set(checkpointed(layers.dedup, "dedupe_conversions", raw_texts=True).columns)
 
 
 def test_episodes_shuffle_leads_once(spark):
