@@ -1,6 +1,7 @@
 """Operators checked against brute-force versions on small invented rows, including NULL keys and ties."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -22,6 +23,7 @@ def test_csv_round_trip_keeps_padding_and_commas(spark):
     df = spark.createDataFrame(rows, LEADS_SOURCE_SCHEMA)
     path = tempfile.mkdtemp(prefix="leadline-csv-") + "/leads"
     write_csv(df, path)
+    assert all(name.endswith(".gz") for name in os.listdir(path) if name.startswith("part-"))
     back = csv_scan(spark, path, LEADS_SOURCE_SCHEMA)
     got = sorted(tuple(r) for r in back.collect())
     # Empty text is written as an empty quoted field and read back as empty text or NULL
