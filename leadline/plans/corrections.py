@@ -21,6 +21,9 @@ def add_revision(raw: DataFrame, corrected: DataFrame) -> DataFrame:
 
 
 def latest_revisions(raw: DataFrame) -> DataFrame:
-    """The rows that count: those of the last revision of each file."""
+    """The rows that count: those of the last revision of each file.
+
+    There is one last revision per file, so they are sent to the rows and no row is shuffled.
+    """
     last = raw.groupBy(F.col("source_file").alias("__file")).agg(F.max(REVISION).alias("__last"))
-    return raw.join(last, (F.col("source_file") == F.col("__file")) & (F.col(REVISION) == F.col("__last"))).drop("__file", "__last", REVISION)
+    return raw.join(F.broadcast(last), (F.col("source_file") == F.col("__file")) & (F.col(REVISION) == F.col("__last"))).drop("__file", "__last", REVISION)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.calendar import utc_date
 from leadline.plans.attribution import attribute_conversions
+from leadline.plans.corrections import add_revision, latest_revisions
 from leadline.plans.customers import shopping_episodes
 from leadline.plans.layers import RAW_TEXTS, build_layers, checkpointed, stored_layer
 from leadline.plans.profiling import email_agreement_counts
@@ -69,6 +70,17 @@ def test_episodes_shuffle_leads_once(spark):
     assert plan(shopping_episodes(mart)).count("Exchange") == 1
 
 
+def test_rows_of_the_last_revision_are_found_without_moving_them(spark):
+    leads, _ = tables(spark)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        assert "SortMergeJoin" not in plan(latest_revisions(add_revision(leads, leads.limit(1)).localCheckpoint()))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_versions_are_found_with_one_shuffle(spark):
     leads, contracts = tables(spark)
     for versions in (lead_versions(leads, utc_date("ingested_at")), contract_versions(contracts, utc_date("ingested_at"))):
